@@ -18,19 +18,20 @@ def passage_clock(time_col: Column) -> tuple[Column, Column]:
     0-23 and minute and second 0-59.  Seconds are null when not valid.
     """
     t = F.trim(time_col)
-    matched = t.rlike(_PASSAGE_TIME)
-    h = F.regexp_extract(t, _PASSAGE_TIME, 1)
-    m = F.regexp_extract(t, _PASSAGE_TIME, 2)
-    s = F.regexp_extract(t, _PASSAGE_TIME, 3)
-    in_range = (h.cast("int") <= 23) & (m.cast("int") <= 59) & (s.cast("int") <= 59)
-    valid = F.coalesce(F.when(matched, in_range), F.lit(False))
-    secs = F.when(valid, h.cast("int") * 3600 + m.cast("int") * 60 + s.cast("int"))
+    h = F.substring_index(t, ":", 1).try_cast("int")
+    m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("int")
+    s = F.substring_index(t, ":", -1).try_cast("int")
+    in_range = (h <= 23) & (m <= 59) & (s <= 59)
+    valid = F.coalesce(t.rlike(_PASSAGE_TIME) & in_range, F.lit(False))
+    # Cheap arithmetic without the pattern test: the optimizer may copy this
+    # expression into pushed-down filters, so it must stay inexpensive.
+    secs = h * 3600 + m * 60 + s
     return valid, secs
 
 
 def at_seconds(day: Column, secs: Column) -> Column:
     """A naive timestamp: the given date plus a number of seconds."""
-    return F.to_timestamp_ntz(day.cast("string")) + F.make_dt_interval(secs=secs.cast("int"))
+    return F.timestamp_add("SECOND", secs, day.cast("timestamp_ntz"))
 
 
 def ntz_seconds(ts: Column) -> Column:
@@ -79,3 +80,26 @@ def iso_local(text: Column) -> Column:
     """Naive timestamp of a yyyy-MM-ddTHH:mm:ss text; null when it does not read so."""
     ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
     return F.when(ok, F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
+
+
+_UNITS = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
+
+
+def freq_seconds(freq) -> int:
+    """Seconds of a bucket length given as seconds or text such as '10 minutes' or '1 hour'."""
+    if isinstance(freq, int):
+        secs = freq
+    else:
+        m = re.fullmatch(r"\s*(\d+)\s*([a-z]+)\s*", str(freq).lower())
+        if not m or m.group(2) not in _UNITS:
+            raise ValueError(f"not a bucket length: {freq!r}")
+        secs = int(m.group(1)) * _UNITS[m.group(2)]
+    if secs <= 0 or 86400 % secs:
+        raise ValueError("bucket length must divide a day")
+    return secs
+
+
+def bucket_start(ts: Column, freq) -> Column:
+    """Start of the tumbling bucket holding ts, buckets aligned to midnight."""
+    secs = freq_seconds(freq)
+    return F.timestamp_add("SECOND", -(seconds_of_day(ts) % F.lit(secs)), ts)

@@ -56,9 +56,9 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
         )
     else:
         zero = b.select("box_id", F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(0).cast("long").alias("vehicles")).limit(0)
-    counts = traffic_counts(stored, "1 hour", start_date, end_date)
+    counts = traffic_counts(stored, "1 hour", start_date, end_date, window=(s0, s1))
     counts = join_checked(counts, b.select("box_id"), "box_id", "left_semi")
-    traffic = keep(zero.unionByName(counts.select("box_id", "ts", "vehicles")))
+    traffic = keep(zero).unionByName(counts.select("box_id", "ts", "vehicles"))
 
     air = aligned_readings(readings)
     air = keep(join_checked(air, b.select("box_id", F.col("air_sensor_id").alias("sensor_id")), "sensor_id", "inner"))
@@ -119,26 +119,32 @@ def oversample_hourly(minutes: DataFrame, scenario_obs: DataFrame) -> DataFrame:
 
 def fill_gaps(df: DataFrame, part: list[str], columns: list[str]) -> DataFrame:
     """Fill nulls in ts order per partition: linear in elapsed time between values,
-    the last value after the final one, nothing before the first."""
+    the last value after the final one, nothing before the first.
+
+    The previous and next known value (and its time) come from running
+    frames in ascending and descending order, so the cost is two sorts per
+    partition, never a frame reaching to the end of the partition.
+    """
     secs = ntz_seconds(F.col("ts"))
     up = Window.partitionBy(*part).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     down = Window.partitionBy(*part).orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.withColumn("_t", secs)
+    helpers = []
     for c in columns:
-        known_t = F.when(F.col(c).isNotNull(), F.col("_t"))
-        out = (
-            out.withColumn(f"_pv_{c}", F.last(c, True).over(up))
-            .withColumn(f"_pt_{c}", F.last(known_t, True).over(up))
-            .withColumn(f"_nv_{c}", F.last(c, True).over(down))
-            .withColumn(f"_nt_{c}", F.last(known_t, True).over(down))
-        )
+        known_t = F.when(F.col(c).isNotNull(), secs)
+        helpers += [
+            F.last(c, True).over(up).alias(f"_pv_{c}"), F.last(known_t, True).over(up).alias(f"_pt_{c}"),
+            F.last(c, True).over(down).alias(f"_nv_{c}"), F.last(known_t, True).over(down).alias(f"_nt_{c}"),
+        ]
+    out = df.select("*", secs.alias("_t"), *helpers)
+    filled = []
     for c in columns:
         pv, pt, nv, nt = (F.col(f"_{p}_{c}") for p in ("pv", "pt", "nv", "nt"))
         span = nt - pt
         lin = pv + (nv - pv) * (F.col("_t") - pt) / F.when(span != 0, span)
-        filled = F.when(F.col(c).isNotNull(), F.col(c)).when(pv.isNotNull() & nv.isNotNull(), lin).when(pv.isNotNull(), pv)
-        out = out.withColumn(c, filled.cast("double"))
-    return out.drop("_t", *[f"_{p}_{c}" for c in columns for p in ("pv", "pt", "nv", "nt")])
+        value = F.when(F.col(c).isNotNull(), F.col(c)).when(pv.isNotNull() & nv.isNotNull(), lin).when(pv.isNotNull(), pv)
+        filled.append(value.cast("double").alias(c))
+    keep = [c for c in df.columns if c not in columns]
+    return out.select(*keep, *filled)
 
 
 def feature_table(scenario_obs: DataFrame, blocks: DataFrame) -> DataFrame:

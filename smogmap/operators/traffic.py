@@ -11,25 +11,42 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogmap.functions.clock import hour_seconds, hour_text_seconds, in_daily_window, seconds_of_day
+from smogmap.functions.clock import (
+    at_seconds,
+    bucket_start,
+    freq_seconds,
+    hour_seconds,
+    hour_text_seconds,
+    in_daily_window,
+    seconds_of_day,
+)
 from smogmap.operators.common import collect_bounded, join_checked
 from smogmap.sources.passages import classify, latest_batch_rows, latest_batches, restrict_days
 
 
-def traffic_counts(stored: DataFrame, freq: str = "10 minutes", start_date=None, end_date=None) -> DataFrame:
+def traffic_counts(stored: DataFrame, freq: str = "10 minutes", start_date=None, end_date=None,
+                   window: tuple[int, int] | None = None) -> DataFrame:
     """Passages per box and tumbling bucket, labelled by the bucket start.
 
-    Buckets are aligned to midnight.  The aggregation is partial per task, so
-    a box holding a large share of the rows costs no more than any other.
+    Buckets are aligned to midnight and keyed by (day, seconds since
+    midnight) integers, so later filters on the bucket time reduce to cheap
+    integer tests on grouping keys.  ``window`` keeps buckets whose start
+    lies in [start, end] seconds of the day (wrapping past midnight).  The
+    aggregation is partial per task, so a box holding a large share of the
+    rows costs no more than any other.
     """
     df = stored
     if start_date is not None:
         df = df.filter(F.col("measure_date") >= F.lit(str(start_date)).cast("date"))
     if end_date is not None:
         df = df.filter(F.col("measure_date") <= F.lit(str(end_date)).cast("date"))
-    return df.groupBy("box_id", F.window("ts", freq).start.alias("ts")).agg(
-        F.count(F.lit(1)).alias("vehicles")
-    )
+    step = freq_seconds(freq)
+    tod = F.col("tod_s") if "tod_s" in df.columns else seconds_of_day(F.col("ts"))
+    df = df.withColumn("_b", (tod - tod % F.lit(step)).cast("int"))
+    if window is not None:
+        df = df.filter(in_daily_window(F.col("_b"), window[0], window[1]))
+    counts = df.groupBy("box_id", "measure_date", "_b").agg(F.count(F.lit(1)).alias("vehicles"))
+    return counts.select("box_id", at_seconds(F.col("measure_date"), F.col("_b")).alias("ts"), "vehicles")
 
 
 def traffic_matrix(counts: DataFrame, box_ids: list | None = None, buckets: DataFrame | None = None) -> DataFrame:
@@ -66,15 +83,16 @@ def current_traffic(stored: DataFrame, as_of, start_hour: str = "0:00", end_hour
     as_of = dt.date.fromisoformat(str(as_of))
     prev = as_of - dt.timedelta(days=1)
     start_s, end_s = hour_seconds(start_hour), hour_seconds(end_hour)
-    counts = traffic_counts(stored, "1 hour", prev, as_of).withColumn("day", F.to_date("ts"))
+    counts = traffic_counts(stored, "1 hour", prev, as_of).persist()
+    day_of = F.to_date("ts")
     in_win = in_daily_window(seconds_of_day(F.col("ts")), start_s, end_s)
     probe = (
-        counts.filter(F.col("day") == F.lit(as_of))
+        counts.filter(day_of == F.lit(as_of))
         .agg(F.countDistinct("ts").alias("n"), F.max(in_win.cast("int")).alias("w"))
         .collect()[0]
     )
     day = as_of if (probe["n"] or 0) >= 3 and (probe["w"] or 0) == 1 else prev
-    on_day = counts.filter(F.col("day") == F.lit(day))
+    on_day = counts.filter(day_of == F.lit(day))
     if box_ids is None:
         boxes = sorted(collect_bounded(on_day.select("box_id").distinct(), "box_id"))
     else:
@@ -157,7 +175,7 @@ def estimate_demand(scenarios: DataFrame, stored: DataFrame, default_vehicles: i
     )
     keys = need.select("box_id", "measure_date").distinct()
     rows = join_checked(stored, keys, ["box_id", "measure_date"], "left_semi")
-    counts = rows.groupBy("box_id", "measure_date", F.window("ts", "10 minutes").start.alias("bucket")).agg(
+    counts = rows.groupBy("box_id", "measure_date", bucket_start(F.col("ts"), "10 minutes").alias("bucket")).agg(
         F.count(F.lit(1)).alias("n")
     )
     est = (

@@ -434,7 +434,16 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- features and models
 
 def _feature_inputs(t: Tables):
-    obs = feat.scenario_observations(_observations(t), t.scenarios)
+    """Observations and box-cell minutes of the requested scenarios.
+
+    Observations are built only for the scenarios' boxes and within their
+    overall date bounds, so the date filter reaches the passage scan.
+    """
+    bounds = t.scenarios.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
+    boxes = t.boxes.join(t.scenarios.select("box_id").distinct(), "box_id", "left_semi")
+    obs_all = feat.hourly_observations(boxes, t.passages, pas.stored_passages(t.passages, bounds.lo, bounds.hi),
+                                       _readings(t), _weather(t), start_date=bounds.lo, end_date=bounds.hi)
+    obs = feat.scenario_observations(obs_all, t.scenarios)
     minutes = em.box_emission_minutes(_samples(t), t.scenarios, t.boxes)
     return obs, minutes
 

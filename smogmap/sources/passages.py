@@ -54,7 +54,11 @@ def classify(rows: DataFrame) -> DataFrame:
 
 
 def to_stored(classified: DataFrame) -> DataFrame:
-    """Valid classified rows in the stored passage layout."""
+    """Valid classified rows in the stored passage layout, plus ``tod_s``.
+
+    ``tod_s`` (seconds since midnight) lets bucketing work on integers; the
+    stores keep only the stored columns.
+    """
     day = F.to_date(F.col("date"))
     return classified.filter(F.col("reason").isNull()).select(
         F.col("boxID").alias("box_id"),
@@ -63,6 +67,7 @@ def to_stored(classified: DataFrame) -> DataFrame:
         F.col("averageVelocity").alias("average_velocity"),
         day.alias("measure_date"),
         F.col("fetched_at"),
+        F.col("_secs").alias("tod_s"),
     )
 
 
