@@ -43,15 +43,11 @@ def export_scenario_files(prepared: PreparedScenarios, path: str) -> DataFrame:
         "sim_id", F.col("detector_id").alias("_id"), F.col("lane_id").alias("_lane"), F.col("pos").alias("_pos"),
         F.lit(DETECTOR_PERIOD_S).alias("_freq"), F.lit("detectors.out.xml").alias("_file"),
     )
-    _write_xml(weights, f"{path}/edge_weights", "edgedata", "edge")
-    _write_xml(trips, f"{path}/trips", "routes", "trip")
-    _write_xml(dets, f"{path}/detectors", "additional", "e1Detector")
-    spark = weights.sparkSession
-    read = spark.read.format("xml")
-    parts = [
-        read.option("rowTag", "edge").load(f"{path}/edge_weights").groupBy("sim_id").count().withColumn("file", F.lit("edge_weights")),
-        read.option("rowTag", "trip").load(f"{path}/trips").groupBy("sim_id").count().withColumn("file", F.lit("trips")),
-        read.option("rowTag", "e1Detector").load(f"{path}/detectors").groupBy("sim_id").count().withColumn("file", F.lit("detectors")),
-    ]
+    parts = []
+    for df, folder, root, row in ((weights, "edge_weights", "edgedata", "edge"), (trips, "trips", "routes", "trip"),
+                                  (dets, "detectors", "additional", "e1Detector")):
+        df = df.persist()
+        _write_xml(df, f"{path}/{folder}", root, row)
+        parts.append(df.groupBy("sim_id").count().withColumn("file", F.lit(folder)))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select(F.col("sim_id").cast("string"), "file", F.col("count").alias("rows"))
