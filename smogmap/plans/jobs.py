@@ -20,6 +20,7 @@ from smogmap.operators import models
 from smogmap.operators import network as net
 from smogmap.operators import scenario as sc
 from smogmap.operators import traffic as tr
+from smogmap.operators.common import join_checked
 from smogmap.plans.stores import ScenarioStores, now, store_root
 from smogmap.session import dataset_dir
 from smogmap.sources import air_feed as air_src
@@ -46,8 +47,12 @@ def _weather(t: Tables) -> DataFrame:
     return wx_src.weather_table(t.wx_temperature, t.wx_pressure, t.wx_wind)
 
 
-def _samples(t: Tables) -> DataFrame:
-    return em_src.emission_samples(t.emission_steps)
+def _samples(t: Tables, columns=None) -> DataFrame:
+    return em_src.emission_samples(t.emission_steps, columns)
+
+
+GRID_INPUT = ["sim_id", "time_s", "lat", "lng", "co2", "co", "nox", "pmx", "fuel"]
+CELL_INPUT = ["sim_id", "lat", "lng"]
 
 
 def _demand(t: Tables) -> DataFrame:
@@ -175,30 +180,31 @@ def emission_sample_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def emission_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return em.emission_grid(_samples(Tables(spark, tables_dir)))
+    return em.emission_grid(_samples(Tables(spark, tables_dir), GRID_INPUT))
 
 
 def traffic_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return em.traffic_density(_samples(Tables(spark, tables_dir)))
+    return em.traffic_density(_samples(Tables(spark, tables_dir), CELL_INPUT))
 
 
 def caqi_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return em.caqi_grid(em.emission_grid(_samples(Tables(spark, tables_dir))))
+    return em.caqi_grid(em.emission_grid(_samples(Tables(spark, tables_dir), GRID_INPUT)))
 
 
 def box_emission_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return em.box_emission_minutes(_samples(t), t.scenarios, t.boxes)
+    return em.box_emission_minutes(_samples(t, GRID_INPUT), t.scenarios, t.boxes)
 
 
 def box_emission_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return em.scenarios_without_box_emissions(em.box_emission_minutes(_samples(t), t.scenarios, t.boxes), t.emission_steps)
+    return em.scenarios_without_box_emissions(em.box_emission_minutes(_samples(t, GRID_INPUT), t.scenarios, t.boxes),
+                                              t.emission_steps)
 
 
 def box_caqi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return em.box_caqi_series(_samples(t), t.scenarios, t.boxes)
+    return em.box_caqi_series(_samples(t, GRID_INPUT), t.scenarios, t.boxes)
 
 
 def top_caqi_cells(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -210,7 +216,7 @@ def approx_caqi_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_vehicles_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return em.distinct_vehicles_per_cell(_samples(Tables(spark, tables_dir)))
+    return em.distinct_vehicles_per_cell(_samples(Tables(spark, tables_dir), CELL_INPUT + ["vehicle_id"]))
 
 
 def emission_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,10 +365,9 @@ def fill_scenario_stores(t: Tables, stores: ScenarioStores) -> None:
         return
     created = now()
     steps = t.emission_steps.join(todo, "sim_id", "left_semi")
-    samples = em_src.emission_samples(steps)
-    grid = em.emission_grid(samples).persist()
+    grid = em.emission_grid(em_src.emission_samples(steps, GRID_INPUT)).persist()
     stores.write("grid", grid, created)
-    stores.write("density", em.traffic_density(samples), created)
+    stores.write("density", em.traffic_density(em_src.emission_samples(steps, CELL_INPUT)), created)
     stores.write("caqi", em.caqi_grid(grid), created)
     for s in ("grid", "density", "caqi"):
         stores.commit(s, todo, created)
@@ -411,7 +416,7 @@ def purge(spark: SparkSession, stores: ScenarioStores, sim_ids: list) -> DataFra
         if rows is None:
             counts = listed.select("sim_id", F.lit(0).cast("long").alias("rows_removed"))
         else:
-            c = rows.join(F.broadcast(listed), "sim_id", "left_semi").groupBy("sim_id").agg(
+            c = join_checked(rows, listed, "sim_id", "left_semi").groupBy("sim_id").agg(
                 F.count(F.lit(1)).alias("rows_removed")
             )
             counts = listed.join(c, "sim_id", "left").select(
@@ -444,7 +449,7 @@ def _feature_inputs(t: Tables):
     obs_all = feat.hourly_observations(boxes, t.passages, pas.stored_passages(t.passages, bounds.lo, bounds.hi),
                                        _readings(t), _weather(t), start_date=bounds.lo, end_date=bounds.hi)
     obs = feat.scenario_observations(obs_all, t.scenarios)
-    minutes = em.box_emission_minutes(_samples(t), t.scenarios, t.boxes)
+    minutes = em.box_emission_minutes(_samples(t, GRID_INPUT), t.scenarios, t.boxes)
     return obs, minutes
 
 
@@ -543,4 +548,4 @@ def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The traffic-density map attached to each reported scenario."""
     t = Tables(spark, tables_dir)
-    return em.traffic_density(_samples(t)).join(t.scenarios.select("sim_id"), "sim_id", "left_semi")
+    return em.traffic_density(_samples(t, CELL_INPUT)).join(t.scenarios.select("sim_id"), "sim_id", "left_semi")

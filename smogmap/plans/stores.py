@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogmap.operators.common import join_checked
+
 STORES = ("grid", "density", "caqi", "features")
 
 _LOG_SCHEMA = T.StructType([
@@ -71,7 +73,7 @@ class ScenarioStores:
         rows = self._load(self.data_path(store))
         if rows is None:
             return None
-        return rows.join(F.broadcast(self.visible(store)), ["sim_id", "created_at"], "left_semi")
+        return join_checked(rows, self.visible(store), ["sim_id", "created_at"], "left_semi")
 
     def write(self, store: str, rows: DataFrame, created_at: dt.datetime) -> None:
         """Write rows (with sim_id) under created_at, replacing those scenarios' partitions."""

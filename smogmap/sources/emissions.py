@@ -13,30 +13,32 @@ SAMPLE_COLUMNS = [
 ]
 
 
-def emission_samples(steps: DataFrame) -> DataFrame:
+# Sample column -> field of the simulator's vehicle struct.
+FIELDS = {
+    "vehicle_id": "id", "eclass": "eclass", "co2": "CO2", "co": "CO", "hc": "HC",
+    "nox": "NOx", "pmx": "PMx", "fuel": "fuel", "speed": "speed",
+}
+
+
+def emission_samples(steps: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per vehicle and simulated second, with latitude and longitude.
 
-    The vehicle array is inlined where it is read; null or empty arrays give
-    no rows.  Coordinates are projected back from the network frame with
-    column arithmetic.
+    Only the vehicle fields behind the requested ``columns`` are read: each
+    is taken from the array as its own array and the arrays are zipped before
+    the explode, which lets the Parquet scan skip every other nested field.
+    Null or empty arrays give no rows.  Coordinates are projected back from
+    the network frame with column arithmetic.
     """
-    flat = steps.select("sim_id", F.col("time").alias("time_s"), F.inline("vehicle"))
-    lng, lat = network_to_lonlat(F.col("x"), F.col("y"))
-    return flat.select(
-        "sim_id",
-        "time_s",
-        F.col("id").alias("vehicle_id"),
-        "eclass",
-        lat.alias("lat"),
-        lng.alias("lng"),
-        F.col("CO2").alias("co2"),
-        F.col("CO").alias("co"),
-        F.col("HC").alias("hc"),
-        F.col("NOx").alias("nox"),
-        F.col("PMx").alias("pmx"),
-        "fuel",
-        "speed",
-    )
+    columns = list(columns or SAMPLE_COLUMNS)
+    fields = [FIELDS[c] for c in columns if c in FIELDS]
+    if "lat" in columns or "lng" in columns:
+        fields += ["x", "y"]
+    zipped = F.arrays_zip(*[F.col(f"vehicle.{f}").alias(f) for f in fields])
+    flat = steps.select("sim_id", F.col("time").alias("time_s"), F.explode(zipped).alias("v"))
+    lng, lat = network_to_lonlat(F.col("v.x"), F.col("v.y"))
+    exprs = {"sim_id": F.col("sim_id"), "time_s": F.col("time_s"), "lat": lat, "lng": lng}
+    exprs.update({c: F.col(f"v.{f}") for c, f in FIELDS.items()})
+    return flat.select(*[exprs[c].alias(c) for c in columns])
 
 
 def scenarios_without_samples(steps: DataFrame) -> DataFrame:

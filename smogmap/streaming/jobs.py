@@ -204,7 +204,7 @@ class EmissionStream:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        samples = em_src.emission_samples(batch)
+        samples = em_src.emission_samples(batch, ["sim_id", "time_s", "lat", "lng", *RAW_SUMS])
         s = em.with_cells(samples, 3).withColumn("minute", F.floor(F.col("time_s") / 60).cast("long"))
         partial = s.groupBy(*em.GRID_KEYS).agg(*[F.sum(c).alias(c) for c in RAW_SUMS])
         _overwrite(partial.withColumn("batch_id", F.lit(batch_id).cast("long")), self.partials, "batch_id")

@@ -44,7 +44,7 @@ def test_passage_stream_equals_batch_with_late_batches_and_restart(spark, sf001,
     restarted = PassageStream(spark, f"{scratch}/store")
     restarted.run(landing, max_files=3)
     stored = pas.stored_passages(raw)
-    ok, msg = frames_match(restarted.read_days().toPandas(), stored.toPandas())
+    ok, msg = frames_match(restarted.read_days().toPandas(), stored.select(*pas.STORED_COLUMNS).toPandas())
     assert ok, msg
     ok, msg = frames_match(restarted.read_counts().toPandas(), tr.traffic_counts(stored, "10 minutes").toPandas())
     assert ok, msg
