@@ -103,3 +103,9 @@ def bucket_start(ts: Column, freq) -> Column:
     """Start of the tumbling bucket holding ts, buckets aligned to midnight."""
     secs = freq_seconds(freq)
     return F.timestamp_add("SECOND", -(seconds_of_day(ts) % F.lit(secs)), ts)
+
+
+def month_bounds(day: Column) -> tuple[Column, Column, Column]:
+    """(first day, last day, first day of the next month) of a date's month."""
+    first = F.trunc(day, "month")
+    return first, F.last_day(day), F.add_months(first, 1)

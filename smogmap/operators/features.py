@@ -117,6 +117,13 @@ def oversample_hourly(minutes: DataFrame, scenario_obs: DataFrame) -> DataFrame:
     )
 
 
+def forward_fill(df: DataFrame, part: list[str], columns: list[str], order: str = "ts") -> DataFrame:
+    """Carry the last non-null value forward in ``order`` within each partition."""
+    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = {c: F.last(c, True).over(w).alias(c) for c in columns}
+    return df.select(*[filled.get(c, F.col(c)) for c in df.columns])
+
+
 def fill_gaps(df: DataFrame, part: list[str], columns: list[str]) -> DataFrame:
     """Fill nulls in ts order per partition: linear in elapsed time between values,
     the last value after the final one, nothing before the first.
