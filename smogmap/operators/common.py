@@ -102,3 +102,27 @@ def weighted_pick(draws: DataFrame, keys: list[str], u_col: str, choices: DataFr
         (F.col(u_col) >= F.col("_lo")) & (F.col(u_col) < F.col("_hi"))
     )
     return joined.drop("_lo", "_hi", "_nb", "_bucket").withColumnRenamed(value_col, out_col)
+
+
+def spread_index(df: DataFrame, keys: list[str], order_col: str, salt_buckets: int = 64) -> DataFrame:
+    """Number the rows of each key 0..n-1 (columns ``_idx`` and ``_n``) without one task per key.
+
+    Rows are spread over ``salt_buckets`` hash buckets per key and numbered
+    within (key, bucket); each bucket's offset comes from a small table of
+    bucket counts.  The numbering is a bijection onto 0..n-1 that does not
+    follow ``order_col`` across buckets, which is all a uniform draw by
+    index needs.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(order_col)), F.lit(salt_buckets)))
+    w = Window.partitionBy(*keys, "_salt").orderBy(order_col)
+    salted = salted.withColumn("_r", F.row_number().over(w) - 1)
+    counts = salted.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    offsets = counts.select(
+        *keys, "_salt",
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+        F.sum("_c").over(whole).alias("_n"),
+    )
+    out = salted.join(offsets, [*keys, "_salt"], "inner")
+    return out.withColumn("_idx", (F.col("_off") + F.col("_r")).cast("long")).drop("_salt", "_r", "_off")

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from smogmap.functions.clock import hour_text_seconds
 from smogmap.functions.draws import uniform01
-from smogmap.operators.common import cumulative_choices, join_checked, pick_cumulative, weighted_pick
+from smogmap.operators.common import (
+    cumulative_choices,
+    join_checked,
+    pick_cumulative,
+    spread_index,
+    weighted_pick,
+)
 
 BUCKET_S = 600
 
@@ -188,10 +194,8 @@ def top_up_vehicles(shortfall: DataFrame, detector_log: DataFrame, routes: DataF
         (F.row_number().over(wa) - 1).alias("_ia"), F.count(F.lit(1)).over(Window.partitionBy("sim_id", "_prev")).alias("_na"),
     )
     na = seen.select("sim_id", "_prev", "_na").distinct()
-    wb = Window.partitionBy("sim_id").orderBy("vehicle_id")
-    pool = routes.select(
-        "sim_id", F.col("vehicle_id").alias("_cand_b"),
-        (F.row_number().over(wb) - 1).alias("_ib"), F.count(F.lit(1)).over(Window.partitionBy("sim_id")).alias("_nb"),
+    pool = spread_index(routes.select("sim_id", "vehicle_id"), ["sim_id"], "vehicle_id").select(
+        "sim_id", F.col("vehicle_id").alias("_cand_b"), F.col("_idx").cast("int").alias("_ib"), F.col("_n").alias("_nb"),
     )
     nb = pool.select("sim_id", "_nb").distinct()
 

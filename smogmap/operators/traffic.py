@@ -74,7 +74,7 @@ def traffic_matrix(counts: DataFrame, box_ids: list | None = None, buckets: Data
 
 def current_traffic(stored: DataFrame, as_of, start_hour: str = "0:00", end_hour: str = "23:00",
                     box_ids: list | None = None) -> DataFrame:
-    """Hourly counts of a reference day in a time-of-day window, with one fallback.
+    """Hourly counts of a chosen day in a time-of-day window, with one fallback.
 
     The day is ``as_of`` when it has at least three distinct hourly buckets
     with a passage at any box and one of them starts in the window; otherwise

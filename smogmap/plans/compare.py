@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference result, order-insensitively."""
+"""Comparing a Spark result with an expected result, order-insensitively."""
 
 from __future__ import annotations
 

@@ -84,8 +84,9 @@ class PassageStream:
             return
         raw = spark.read.schema(_with_batch(PASSAGES)).parquet(self.landing).filter(F.col("date").isin(touched))
         raw = raw.drop("batch_id")
-        latest = pas.latest_batches(raw)
-        rows = pas.classify(pas.latest_batch_rows(raw))
+        latest = pas.latest_batches(raw).persist()
+        # The touched days' rows feed three stores; classify them once.
+        rows = pas.classify(pas.latest_batch_rows(raw)).persist()
         stored = pas.to_stored(rows)
         _overwrite(pas.with_day_markers(stored, latest), self.days, "measure_date")
         bad = rows.filter(F.col("reason").isNotNull()).select(
@@ -103,6 +104,8 @@ class PassageStream:
             F.lit(0).cast("long").alias("vehicles"), F.to_date("date").alias("measure_date"),
         )
         _overwrite(counts.unionByName(count_markers), self.counts, "measure_date")
+        rows.unpersist()
+        latest.unpersist()
 
     def run(self, source: str, max_files: int | None = None) -> None:
         _run(self.spark, PASSAGES, source, self.checkpoint, self.apply, max_files)

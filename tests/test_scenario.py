@@ -127,3 +127,16 @@ def test_retime_departures_follow_measured_buckets(spark):
     assert [g[1] for g in got] == [0, 0, 1, 2, None]
     assert all(g[1] is None or g[1] * 600 <= g[2] < (g[1] + 1) * 600 for g in got)
     assert got[4][2] == 4.0
+
+
+def test_spread_index_numbers_each_key_without_gaps(spark):
+    from smogmap.operators.common import spread_index
+
+    # One hot key with most rows and a few small keys.
+    rows = [("hot", f"v{i}") for i in range(5000)] + [("a", "x"), ("a", "y"), ("b", "z")]
+    df = spark.createDataFrame(rows, "sim_id string, vehicle_id string")
+    got = spread_index(df, ["sim_id"], "vehicle_id", salt_buckets=16).toPandas()
+    for key, grp in got.groupby("sim_id"):
+        n = len(grp)
+        assert sorted(grp._idx) == list(range(n))
+        assert set(grp._n) == {n}
