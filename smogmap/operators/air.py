@@ -72,10 +72,12 @@ def air_snapshot(air_feed: DataFrame, readings: DataFrame, as_of, metrics=METRIC
     latest = feats.withColumn("_newest", F.max(F.struct("fetched_at", "doc_id")).over(w2)).filter(
         F.struct("fetched_at", "doc_id") == F.col("_newest")
     ).groupBy("sensor_id").agg(
-        F.first(F.col("coordinates").getItem(1)).alias("lat"),
-        F.first(F.col("coordinates").getItem(0)).alias("lng"),
-        F.first("aqi").alias("aqi"),
-    )
+        F.min(F.struct(
+            F.col("coordinates").getItem(1).alias("lat"),
+            F.col("coordinates").getItem(0).alias("lng"),
+            F.col("aqi").alias("aqi"),
+        )).alias("_pos")
+    ).select("sensor_id", "_pos.lat", "_pos.lng", "_pos.aqi")
     empty = F.array().cast(recent.schema["readings"].dataType)
     return latest.join(recent, "sensor_id", "left").select(
         "sensor_id", "lat", "lng", "aqi", F.coalesce("readings", empty).alias("readings")

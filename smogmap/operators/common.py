@@ -95,7 +95,7 @@ def weighted_pick(draws: DataFrame, keys: list[str], u_col: str, choices: DataFr
     )
     intervals = cum.select(*keys, value_col, "_lo", "_hi", "_nb",
                            F.explode(buckets).alias("_bucket"))
-    sizes = cum.groupBy(*keys).agg(F.first("_nb").alias("_nb"))
+    sizes = cum.groupBy(*keys).agg(F.max("_nb").alias("_nb"))
     d = join_checked(draws, sizes, keys, "inner")
     d = d.withColumn("_bucket", F.least(F.floor(F.col(u_col) * F.col("_nb")).cast("long"), F.col("_nb") - 1))
     joined = d.drop("_nb").join(intervals, keys + ["_bucket"], "inner").filter(
