@@ -21,11 +21,12 @@ def passage_clock(time_col: Column) -> tuple[Column, Column]:
     h = F.substring_index(t, ":", 1).try_cast("int")
     m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("int")
     s = F.substring_index(t, ":", -1).try_cast("int")
-    in_range = (h <= 23) & (m <= 59) & (s <= 59)
+    in_range = (h >= 0) & (h <= 23) & (m >= 0) & (m <= 59) & (s >= 0) & (s <= 59)
     valid = F.coalesce(t.rlike(_PASSAGE_TIME) & in_range, F.lit(False))
-    # Cheap arithmetic without the pattern test: the optimizer may copy this
-    # expression into pushed-down filters, so it must stay inexpensive.
-    secs = h * 3600 + m * 60 + s
+    # Range-guarded arithmetic without the pattern test: the optimizer may copy
+    # this expression into pushed-down filters, so it must stay inexpensive,
+    # and the guard keeps odd texts from overflowing.
+    secs = F.when(in_range, h * 3600 + m * 60 + s)
     return valid, secs
 
 
@@ -52,7 +53,7 @@ def seconds_of_day(ts: Column) -> Column:
 def hour_text_seconds(text: Column) -> Column:
     """Seconds since midnight of an 'H:mm' or 'HH:mm' text column."""
     parts = F.split(F.trim(text), ":")
-    return parts.getItem(0).cast("int") * 3600 + parts.getItem(1).cast("int") * 60
+    return parts.getItem(0).try_cast("int") * 3600 + parts.getItem(1).try_cast("int") * 60
 
 
 def hour_seconds(text: str) -> int:
@@ -71,15 +72,25 @@ def in_daily_window(tod: Column, start_s, end_s) -> Column:
 
 
 def mess_datum(text: Column) -> Column:
-    """Naive timestamp of a yyyyMMddHH station hour."""
+    """Naive timestamp of a yyyyMMddHH station hour; null when it does not read so."""
     ok = text.rlike(r"^[0-9]{10}$")
-    return F.when(ok, F.to_timestamp_ntz(text, F.lit("yyyyMMddHH")))
+
+    def part(a, n):
+        return F.substring(text, a, n).try_cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), F.lit(0), F.lit(0))
+    return F.when(ok, ts)
 
 
 def iso_local(text: Column) -> Column:
     """Naive timestamp of a yyyy-MM-ddTHH:mm:ss text; null when it does not read so."""
     ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    return F.when(ok, F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
+
+    def part(a, n):
+        return F.substring(text, a, n).try_cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    return F.when(ok, ts)
 
 
 _UNITS = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}

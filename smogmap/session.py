@@ -29,19 +29,26 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "smo
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that setting names a folder every executor can reach; stores,
-    stream checkpoints and lineage cuts live below it.  Only when the session
-    has none (a local run) is a fresh folder created and registered.
+    On a cluster that setting names a folder every executor can reach;
+    stores, stream checkpoints and lineage cuts live below it, so a later
+    application finds them again.  (Spark's own checkpoint folder is a
+    per-application sub-folder of it.)  Only when the session names none (a
+    local run) is a fresh folder created and registered.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if not current:
-            current = tempfile.mkdtemp(prefix="smogmap-work-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    folder = tempfile.mkdtemp(prefix="smogmap-work-")
+    if sc is not None:
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def dataset_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
