@@ -45,7 +45,7 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
         raw = raw.filter(F.col("date") >= F.lit(str(start_date)))
     if end_date is not None:
         raw = raw.filter(F.col("date") <= F.lit(str(end_date)))
-    days = sorted(collect_bounded(raw.select(F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("d")).distinct(), "d", 200_000))
+    days = sorted(collect_bounded(raw.select(F.col("date").try_cast("date").alias("d")).distinct(), "d", 200_000))
     hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")
     if days:
         zero = b.select("box_id", F.explode(F.array(*[F.lit(d) for d in days])).alias("_d")).select(

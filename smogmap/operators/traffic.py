@@ -118,7 +118,7 @@ def day_status(passages: DataFrame, start_date="2025-09-01", end_date="2025-12-3
         .agg(F.sum(F.col("reason").isNull().cast("long")).alias("valid_rows"))
     )
     summary = latest.join(valid, "date", "left").select(
-        F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("date"), "fetched_at", "valid_rows"
+        F.col("date").try_cast("date").alias("date"), "fetched_at", "valid_rows"
     )
     spark = passages.sparkSession
     days = spark.range(1).select(
@@ -144,8 +144,8 @@ def box_outage_days(passages: DataFrame, boxes: DataFrame) -> DataFrame:
     """
     latest = latest_batches(passages)
     complete = latest.filter(
-        F.col("fetched_at") >= F.date_add(F.try_to_date(F.col("date"), "yyyy-MM-dd"), 1).cast("timestamp_ntz")
-    ).select(F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("date"))
+        F.col("fetched_at") >= F.date_add(F.col("date").try_cast("date"), 1).cast("timestamp_ntz")
+    ).select(F.col("date").try_cast("date").alias("date"))
     days = collect_bounded(complete, "date", max_rows=200_000)
     if not days:
         return boxes.select("box_id", F.lit(None).cast("date").alias("date")).limit(0)
@@ -155,7 +155,7 @@ def box_outage_days(passages: DataFrame, boxes: DataFrame) -> DataFrame:
     seen = (
         classify(latest_batch_rows(passages))
         .filter(F.col("reason").isNull())
-        .select(F.col("boxID").alias("box_id"), F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("date"))
+        .select(F.col("boxID").alias("box_id"), F.col("date").try_cast("date").alias("date"))
         .distinct()
     )
     return grid.join(seen, ["box_id", "date"], "left_anti")

@@ -86,7 +86,7 @@ def current_traffic(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     """Hourly counts of the latest stored day (or ``as_of``), with the one-day fallback."""
     t = Tables(spark, tables_dir)
     if as_of is None:
-        as_of = t.passages.agg(F.max(F.try_to_date(F.col("date"), "yyyy-MM-dd"))).collect()[0][0]
+        as_of = t.passages.agg(F.max(F.col("date").try_cast("date"))).collect()[0][0]
     return tr.current_traffic(_stored(t), as_of)
 
 

@@ -29,7 +29,7 @@ def parse_documents(air_feed: DataFrame) -> DataFrame:
         "doc_id",
         "measure_date",
         "fetched_at",
-        F.trunc(F.try_to_date(F.col("measure_date"), "yyyy-MM-dd"), "month").alias("doc_month"),
+        F.trunc(F.col("measure_date").try_cast("date"), "month").alias("doc_month"),
         parsed.alias("doc"),
     )
 

@@ -43,7 +43,7 @@ def latest_batch_rows(passages: DataFrame) -> DataFrame:
 def classify(rows: DataFrame) -> DataFrame:
     """Add _valid, _secs (seconds since midnight) and reason to raw passage rows."""
     valid, secs = passage_clock(F.col("time"))
-    valid = valid & F.try_to_date(F.col("date"), "yyyy-MM-dd").isNotNull()
+    valid = valid & F.col("date").try_cast("date").isNotNull()
     return (
         rows.withColumn("_valid_time", valid)
         .withColumn("_secs", secs)
@@ -60,7 +60,7 @@ def to_stored(classified: DataFrame) -> DataFrame:
     ``tod_s`` (seconds since midnight) lets bucketing work on integers; the
     stores keep only the stored columns.
     """
-    day = F.try_to_date(F.col("date"), "yyyy-MM-dd")
+    day = F.col("date").try_cast("date")
     return classified.filter(F.col("reason").isNull()).select(
         F.col("boxID").alias("box_id"),
         at_seconds(day, F.col("_secs")).alias("ts"),
@@ -98,7 +98,7 @@ def with_day_markers(stored: DataFrame, latest: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.lit(None).cast("double").alias("entry_velocity"),
         F.lit(None).cast("double").alias("average_velocity"),
-        F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("measure_date"),
+        F.col("date").try_cast("date").alias("measure_date"),
         "fetched_at",
     )
     return stored.select(*STORED_COLUMNS).unionByName(markers)

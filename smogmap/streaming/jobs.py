@@ -101,7 +101,7 @@ class PassageStream:
         counts = tr.traffic_counts(stored, "10 minutes").withColumn("measure_date", F.to_date("ts"))
         count_markers = latest.select(
             F.lit(None).cast("long").alias("box_id"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-            F.lit(0).cast("long").alias("vehicles"), F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("measure_date"),
+            F.lit(0).cast("long").alias("vehicles"), F.col("date").try_cast("date").alias("measure_date"),
         )
         _overwrite(counts.unionByName(count_markers), self.counts, "measure_date")
         rows.unpersist()
@@ -156,7 +156,7 @@ class AirStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        month = F.trunc(F.try_to_date(F.col("measure_date"), "yyyy-MM-dd"), "month")
+        month = F.trunc(F.col("measure_date").try_cast("date"), "month")
         landed = batch.withColumn("doc_month", month).withColumn("batch_id", F.lit(batch_id).cast("long"))
         _overwrite(landed, self.landing, "doc_month", "batch_id")
         touched = sorted(r[0] for r in landed.select("doc_month").distinct().collect() if r[0] is not None)
