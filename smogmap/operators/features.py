@@ -33,11 +33,15 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
     s0, s1 = hour_seconds(start_hour), hour_seconds(end_hour)
     b = boxes.filter(F.col("air_sensor_id").isNotNull()).select("box_id", "air_sensor_id", "station_id")
 
+    whole_day = s0 == 0 and s1 >= 23 * 3600  # every whole hour passes
+
     def keep(df):
         if start_date is not None:
             df = df.filter(F.to_date("ts") >= F.lit(str(start_date)).cast("date"))
         if end_date is not None:
             df = df.filter(F.to_date("ts") <= F.lit(str(end_date)).cast("date"))
+        if whole_day:
+            return df
         return df.filter(in_daily_window(seconds_of_day(F.col("ts")), s0, s1))
 
     raw = raw_passages
@@ -56,7 +60,7 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
         )
     else:
         zero = b.select("box_id", F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(0).cast("long").alias("vehicles")).limit(0)
-    counts = traffic_counts(stored, "1 hour", start_date, end_date, window=(s0, s1))
+    counts = traffic_counts(stored, "1 hour", start_date, end_date, window=None if whole_day else (s0, s1))
     counts = join_checked(counts, b.select("box_id"), "box_id", "left_semi")
     traffic = keep(zero).unionByName(counts.select("box_id", "ts", "vehicles"))
 
