@@ -111,6 +111,17 @@ def top_caqi_cells(caqi: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def caqi_summary(caqi: DataFrame) -> DataFrame:
+    """Per scenario: cell-minutes, peak and mean index, and the shares above index 50 and 75."""
+    return caqi.groupBy("sim_id").agg(
+        F.count(F.lit(1)).alias("cell_minutes"),
+        F.max("caqi").alias("peak"),
+        F.avg("caqi").alias("mean"),
+        F.avg((F.col("caqi") > 50).cast("double")).alias("share_above_50"),
+        F.avg((F.col("caqi") > 75).cast("double")).alias("share_above_75"),
+    )
+
+
 def caqi_percentiles(caqi: DataFrame, ps=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of the index over each scenario's cell-minutes.
 

@@ -211,6 +211,10 @@ def top_caqi_cells(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return em.top_caqi_cells(caqi_grid(spark, tables_dir), k)
 
 
+def scenario_caqi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return em.caqi_summary(caqi_grid(spark, tables_dir))
+
+
 def approx_caqi_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return em.caqi_percentiles(caqi_grid(spark, tables_dir))
 
