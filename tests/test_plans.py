@@ -19,9 +19,11 @@ QUERIES = [
     "simulation_calibration", "assign_emission_class", "generate_trips", "top_up_vehicles", "retime_departures",
     "prepare_scenario", "scenario_store", "scenario_emission_totals", "ingest_passages", "traffic_counts",
     "traffic_matrix", "current_traffic", "missing_traffic_days", "box_outage_days", "estimate_demand",
-    "export_keyed_json", "passage_quarantine",
+    "export_keyed_json", "passage_quarantine", "scenario_caqi_summary", "emission_sample_errors",
+    "box_emission_errors", "sequence_forecast_errors", "report_density",
 ]
-PYTHON_ALLOWED = {"linear_prediction", "mlp_prediction", "sequence_forecast", "prediction_report"}
+PYTHON_ALLOWED = {"linear_prediction", "mlp_prediction", "sequence_forecast", "prediction_report",
+                  "sequence_forecast_errors"}
 
 
 def _plan(df):
