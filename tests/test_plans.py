@@ -58,3 +58,16 @@ def test_day_range_reaches_the_scan(spark, sf0001):
     t = Tables(spark, sf0001)
     plan = _plan(tr.traffic_counts(pas.stored_passages(t.passages, "2025-10-01", "2025-10-07")))
     assert "GreaterThanOrEqual(date,2025-10-01)" in plan and "LessThanOrEqual(date,2025-10-07)" in plan
+
+
+def test_day_store_range_prunes_partitions(spark, sf0001, scratch):
+    from smogmap.sources import passages as pas
+    from smogmap.sources.tables import Tables
+
+    raw = Tables(spark, sf0001).passages
+    path = f"{scratch}/days"
+    pas.write_days(pas.with_day_markers(pas.stored_passages(raw), pas.latest_batches(raw)), path)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = _plan(pas.read_days(spark, path, "2025-10-01", "2025-10-07"))
+    filters = plan[plan.index("PartitionFilters: "):].split("], ")[0]
+    assert "measure_date" in filters and "2025-10-01" in filters and "2025-10-07" in filters
