@@ -36,7 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents that hold no benchmark item."""
     row = free_name(docs, "_row")
     known = numbered(spark, docs, row)
-    leaks = contamination.contained_items(spark, known, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), row)
+    items = numbered(spark, spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("text"), "item_id")
+    leaks = contamination.contained_items(spark, known, items, row)
     return known.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").drop(row)
 
 

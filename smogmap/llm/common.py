@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +44,16 @@ def whole_text(column: str) -> Column:
 def ascii_words(text: str) -> list[bytes]:
     """Words between ASCII white space, A-Z lower-cased, as UTF-8."""
     return text.encode().lower().split()
+
+
+def in_batches(pieces, rows: int = 1 << 18):
+    """Join small dicts of equally long columns into data frames of about ``rows`` rows."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(next(iter(piece.values())))
+        if size >= rows:
+            yield pd.DataFrame({c: np.concatenate([p[c] for p in held]) for c in held[0]})
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame({c: np.concatenate([p[c] for p in held]) for c in held[0]})

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmap.llm.common import saved, whole_text
+from smogmap.llm.common import in_batches, saved, whole_text
 
 WORD = re.compile(r"\w+")
 
@@ -60,11 +60,12 @@ def contained_items(spark: SparkSession, docs: DataFrame, items: DataFrame, id_c
     def of_docs(batches):
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                yield pd.DataFrame({"doc_id": doc, "h": shingles(text, widths)})
+                h = shingles(text, widths)
+                yield {"doc_id": np.full(len(h), doc), "h": h}
 
     doc_kind = dict(docs.dtypes)[id_col]
     every = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text")) \
-        .mapInPandas(of_docs, f"doc_id {doc_kind}, h long")
+        .mapInPandas(lambda b: in_batches(of_docs(b)), f"doc_id {doc_kind}, h long")
     found = saved(spark, every.join(wanted.select("h").distinct(), "h", "left_semi").distinct(), "found")
     candidates = found.join(wanted.filter("sketch"), "h").select("doc_id", "item_id", "n").distinct()
     return (candidates.join(wanted.select("item_id", "n", "h").distinct(), ["item_id", "n"]).join(found, ["doc_id", "h"])

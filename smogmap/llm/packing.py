@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmap.llm.common import free_name, saved, whole_text
+from smogmap.llm.common import free_name, in_batches, saved, whole_text
 
 SHARD = 200_000
 PIECE = "piece int, start long, length long, ids binary"
@@ -31,13 +31,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 ids = np.array(words.encode(text, add_special_tokens=False).ids + [end_id], dtype="<u4")
                 starts = range(0, len(ids), capacity)
                 parts = [ids[s:s + capacity] for s in starts]
-                yield pd.DataFrame({"doc_id": pd.Series([doc] * len(parts), dtype=batch["doc_id"].dtype),
-                                    "piece": range(len(parts)), "start": starts,
-                                    "length": [len(p) for p in parts], "ids": [p.tobytes() for p in parts]})
+                yield {"doc_id": np.full(len(parts), doc, dtype=object), "piece": np.arange(len(parts)), "start": starts,
+                       "length": [len(p) for p in parts], "ids": np.array([p.tobytes() for p in parts], dtype=object)}
 
     kind = dict(docs.dtypes)[id_col]
-    return docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text")).mapInPandas(
-        cut, f"doc_id {kind}, {PIECE}")
+    # Ids travel as text, since pandas would turn integers beside nulls into floats.
+    texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), whole_text(text_col).alias("text"))
+    return texts.mapInPandas(lambda b: in_batches(cut(b), 1 << 14), f"doc_id string, {PIECE}").withColumn(
+        "doc_id", F.col("doc_id").cast(kind))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +98,8 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 2048) -> DataFr
     group stay part empty.  An empty table gives an empty result.
     """
     group = free_name(pieces, "_group")
-    rows = saved(spark, pieces.withColumn(group, F.monotonically_increasing_id()), "pieces")
+    rows = saved(spark, pieces.withColumn("doc_id", F.col("doc_id").cast("string")).withColumn(
+        group, F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-rows.count() // SHARD))
 
     def fill(batch: pd.DataFrame) -> pd.DataFrame:
@@ -106,8 +108,9 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 2048) -> DataFr
         number = int(batch["_shard"].iloc[0])
         return batch.drop(columns=[group, "_shard"]).assign(sequence_id=bins + (number << 32), offset=offsets)
 
-    schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return rows.withColumn("_shard", F.pmod(F.xxhash64(group), F.lit(groups))).groupBy("_shard").applyInPandas(fill, schema)
+    schema = ", ".join(f"`{c}` {t}" for c, t in rows.drop(group).dtypes) + ", sequence_id long, offset long"
+    return rows.withColumn("_shard", F.pmod(F.xxhash64(group), F.lit(groups))).groupBy("_shard") \
+        .applyInPandas(fill, schema).withColumn("doc_id", F.col("doc_id").cast(dict(pieces.dtypes)["doc_id"]))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmap.llm.common import free_name, numbered, saved, whole_text
+from smogmap.llm.common import free_name, in_batches, numbered, saved, whole_text
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -94,9 +94,9 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
                 for owner, whole, first, last in segments(text.encode(), length):
-                    yield pd.DataFrame({"owner": owner, "whole": whole, "row": row, "first": first, "last": last})
+                    yield {"owner": owner, "whole": whole, "row": np.full(len(first), row), "first": first, "last": last}
 
-    parts = saved(spark, texts.mapInPandas(cut, "owner long, whole long, row long, first long, last long"), "segments")
+    parts = saved(spark, texts.mapInPandas(lambda b: in_batches(cut(b)), "owner long, whole long, row long, first long, last long"), "segments")
     heads = saved(spark, parts.groupBy("owner", "whole").agg(
         F.min(F.struct("row", "first", "last")).alias("head"), F.count("*").alias("copies")), "heads")
     copied = parts.join(heads.filter("copies > 1"), ["owner", "whole"]).filter(
@@ -120,11 +120,11 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
                     starts = np.concatenate([np.arange(a, b + 1) for a, b, _ in todo[at:stop]])
                     owner = np.repeat([o for _, _, o in todo[at:stop]], [b - a + 1 for a, b, _ in todo[at:stop]])
                     hashes = rolling.of(starts - base, starts - base + length).view(np.int64)
-                    yield pd.DataFrame({"owner": owner, "string": hashes, "row": row, "first": starts})
+                    yield {"owner": owner, "string": hashes, "row": np.full(len(starts), row), "first": starts}
                     at = stop
 
     single = saved(spark, texts.join(lists, "row").select("row", "text", "todo").mapInPandas(
-        strings, "owner long, string long, row long, first long"), "strings")
+        lambda b: in_batches(strings(b)), "owner long, string long, row long, first long"), "strings")
     earliest = single.groupBy("owner", "string").agg(
         F.min(F.struct("row", "first")).alias("head"), F.count("*").alias("copies")).filter("copies > 1")
     later = single.join(earliest, ["owner", "string"]).filter("row <> head.row or first <> head.first")
