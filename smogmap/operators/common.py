@@ -2,38 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever shipped whole to every task.
-BROADCAST_MAX_ROWS = 500_000
+from smogmap.session import written
 
 
-def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join, broadcasting ``right`` only after counting it.
+def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join with a summary or dimension table whose size the planner learns first.
 
-    The right side is persisted and counted; when it holds at most
-    ``max_rows`` rows it is broadcast, otherwise the join is left to the
-    planner (a shuffle join, with AQE splitting skewed keys).
+    The right side is written out and read back, so Spark broadcasts it only
+    when its files are small enough and shuffles both sides otherwise.  Each
+    call computes it anew and sees rows that landed since the last one.
     """
-    small = right.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return left.join(small, on, how)
+    return left.join(written(right), on, how)
 
 
-def collect_bounded(df: DataFrame, column: str, max_rows: int = 100_000) -> list:
-    """Values of one column of a small summary table, refusing anything large.
+def value_list(df: DataFrame, column: str) -> Column:
+    """Sorted distinct values of a column, as one array that the query itself computes.
 
-    Used only for summaries whose size is fixed by the calendar or a
-    dimension table (days of a range, boxes of a list), never for facts.
+    For values bounded by the calendar or a dimension table, never for facts.
     """
-    rows = df.select(column).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"summary {column!r} exceeds {max_rows} rows")
-    return [r[0] for r in rows]
+    return df.agg(F.sort_array(F.collect_set(column))).scalar()
 
 
 def first_token_list(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smogmap.functions.clock import hour_seconds, hour_text_seconds, in_daily_window, ntz_seconds, seconds_of_day
 from smogmap.operators.air import aligned_readings
-from smogmap.operators.common import collect_bounded, join_checked
+from smogmap.operators.common import join_checked, value_list
 from smogmap.operators.traffic import traffic_counts
 from smogmap.sources.air_feed import METRICS
 from smogmap.sources.weather import WEATHER_COLUMNS
@@ -49,17 +49,13 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
         raw = raw.filter(F.col("date") >= F.lit(str(start_date)))
     if end_date is not None:
         raw = raw.filter(F.col("date") <= F.lit(str(end_date)))
-    days = sorted(collect_bounded(raw.select(F.col("date").try_cast("date").alias("d")).distinct(), "d", 200_000))
-    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")
-    if days:
-        zero = b.select("box_id", F.explode(F.array(*[F.lit(d) for d in days])).alias("_d")).select(
-            "box_id", "_d", hours
-        ).select(
-            "box_id", (F.col("_d").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("_h"))).alias("ts"),
-            F.lit(0).cast("long").alias("vehicles"),
-        )
-    else:
-        zero = b.select("box_id", F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(0).cast("long").alias("vehicles")).limit(0)
+    days = value_list(raw.select(F.col("date").try_cast("date").alias("d")), "d")
+    zero = b.withColumn("_days", days).select("box_id", F.explode("_days").alias("_d")).select(
+        "box_id", "_d", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")
+    ).select(
+        "box_id", (F.col("_d").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("_h"))).alias("ts"),
+        F.lit(0).cast("long").alias("vehicles"),
+    )
     counts = traffic_counts(stored, "1 hour", start_date, end_date, window=None if whole_day else (s0, s1))
     counts = join_checked(counts, b.select("box_id"), "box_id", "left_semi")
     traffic = keep(zero).unionByName(counts.select("box_id", "ts", "vehicles"))

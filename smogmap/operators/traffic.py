@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogmap.functions.clock import (
@@ -20,7 +20,8 @@ from smogmap.functions.clock import (
     in_daily_window,
     seconds_of_day,
 )
-from smogmap.operators.common import collect_bounded, join_checked
+from smogmap.operators.common import join_checked, value_list
+from smogmap.session import written
 from smogmap.sources.passages import classify, latest_batch_rows, latest_batches, restrict_days
 
 
@@ -49,7 +50,7 @@ def traffic_counts(stored: DataFrame, freq: str = "10 minutes", start_date=None,
     return counts.select("box_id", at_seconds(F.col("measure_date"), F.col("_b")).alias("ts"), "vehicles")
 
 
-def traffic_matrix(counts: DataFrame, box_ids: list | None = None, buckets: DataFrame | None = None) -> DataFrame:
+def traffic_matrix(counts: DataFrame, box_ids: list | Column | None = None, buckets: DataFrame | None = None) -> DataFrame:
     """Counts of a set of boxes side by side per bucket, 0 where a box saw nothing.
 
     Long form (ts, box_id, vehicles).  A bucket is present when any listed box
@@ -57,12 +58,14 @@ def traffic_matrix(counts: DataFrame, box_ids: list | None = None, buckets: Data
     and merged with the counts by one aggregation instead of an outer join.
     """
     if box_ids is None:
-        box_ids = sorted(collect_bounded(counts.select("box_id").distinct(), "box_id"))
-    listed = counts.filter(F.col("box_id").isin(box_ids))
+        box_ids = value_list(counts, "box_id")
+    elif not isinstance(box_ids, Column):
+        box_ids = F.lit(list(box_ids)).cast("array<long>")
+    listed = counts.withColumn("_boxes", box_ids).filter(F.array_contains("_boxes", F.col("box_id"))).drop("_boxes")
     if buckets is None:
         buckets = listed.select("ts").distinct()
-    zeros = buckets.select(
-        "ts", F.explode(F.array(*[F.lit(b).cast("long") for b in box_ids])).alias("box_id"),
+    zeros = buckets.withColumn("_boxes", box_ids).select(
+        "ts", F.explode("_boxes").alias("box_id"),
         F.lit(0).cast("long").alias("vehicles"),
     )
     return (
@@ -83,7 +86,7 @@ def current_traffic(stored: DataFrame, as_of, start_hour: str = "0:00", end_hour
     as_of = dt.date.fromisoformat(str(as_of))
     prev = as_of - dt.timedelta(days=1)
     start_s, end_s = hour_seconds(start_hour), hour_seconds(end_hour)
-    counts = traffic_counts(stored, "1 hour", prev, as_of).persist()
+    counts = written(traffic_counts(stored, "1 hour", prev, as_of))
     day_of = F.to_date("ts")
     in_win = in_daily_window(seconds_of_day(F.col("ts")), start_s, end_s)
     probe = (
@@ -93,13 +96,8 @@ def current_traffic(stored: DataFrame, as_of, start_hour: str = "0:00", end_hour
     )
     day = as_of if (probe["n"] or 0) >= 3 and (probe["w"] or 0) == 1 else prev
     on_day = counts.filter(day_of == F.lit(day))
-    if box_ids is None:
-        boxes = sorted(collect_bounded(on_day.select("box_id").distinct(), "box_id"))
-    else:
-        boxes = list(box_ids)
+    boxes = value_list(on_day, "box_id") if box_ids is None else box_ids
     windowed = on_day.filter(in_win).select("ts", "box_id", "vehicles")
-    if not boxes:
-        return windowed.select("ts", "box_id", "vehicles", F.lit(day).alias("day_used")).limit(0)
     buckets = windowed.select("ts").distinct()
     return traffic_matrix(windowed, boxes, buckets).withColumn("day_used", F.lit(day))
 
@@ -138,19 +136,16 @@ def day_status(passages: DataFrame, start_date="2025-09-01", end_date="2025-12-3
 def box_outage_days(passages: DataFrame, boxes: DataFrame) -> DataFrame:
     """Active boxes without any valid passage on a day whose latest batch is complete.
 
-    Complete days number at most the days of the calendar, so they are
-    gathered as a list and expanded per active box; the observed (box, day)
+    Complete days number at most the days of the calendar, so they form one
+    array that is expanded per active box; the observed (box, day)
     pairs are removed with an anti join.
     """
     latest = latest_batches(passages)
     complete = latest.filter(
         F.col("fetched_at") >= F.date_add(F.col("date").try_cast("date"), 1).cast("timestamp_ntz")
     ).select(F.col("date").try_cast("date").alias("date"))
-    days = collect_bounded(complete, "date", max_rows=200_000)
-    if not days:
-        return boxes.select("box_id", F.lit(None).cast("date").alias("date")).limit(0)
-    grid = boxes.filter(F.col("active")).select(
-        "box_id", F.explode(F.array(*[F.lit(d) for d in sorted(days)])).alias("date")
+    grid = boxes.filter(F.col("active")).withColumn("_days", value_list(complete, "date")).select(
+        "box_id", F.explode("_days").alias("date")
     )
     seen = (
         classify(latest_batch_rows(passages))

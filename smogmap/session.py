@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "smogmap") -> SparkSession:
@@ -51,6 +52,16 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a fresh folder below the work folder and read back.
+
+    The planner then knows its true size, and nothing stays cached.
+    """
+    path = f"{work_dir(df.sparkSession)}/smogmap/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Version of the stored layouts and their semantics; a change gets new folders
 # instead of reading stores written under other rules.
 STORE_VERSION = "v1"

@@ -119,3 +119,15 @@ def test_keyed_json_sums_to_passages(spark, sf001):
     assert total == stored.count()
     first = json.loads(docs[0].doc)
     assert all(len(k) == 16 and k[10] == " " for k in first)
+
+
+def test_batches_landed_later_are_seen_in_the_same_session(spark, scratch):
+    """Made-up passages: a second batch of a day replaces the first one."""
+    from smogmap.sources.passages import latest_batch_rows
+
+    folder = f"{scratch}/passages"
+    batch = "select '2025-09-01' date, '07:00:00' time, 1L boxID, timestamp_ntz'{}' fetched_at from range({})"
+    spark.sql(batch.format("2025-09-01 12:00:00", 2)).write.parquet(folder)
+    assert latest_batch_rows(spark.read.parquet(folder)).count() == 2
+    spark.sql(batch.format("2025-09-02 12:00:00", 5)).write.mode("append").parquet(folder)
+    assert latest_batch_rows(spark.read.parquet(folder)).count() == 5
