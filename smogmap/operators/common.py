@@ -19,11 +19,12 @@ def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner") -> D
 
 
 def value_list(df: DataFrame, column: str) -> Column:
-    """Sorted distinct values of a column, as one array that the query itself computes.
+    """Sorted distinct values of a column as one array, without nulls.
 
     For values bounded by the calendar or a dimension table, never for facts.
     """
-    return df.agg(F.sort_array(F.collect_set(column))).scalar()
+    found = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    return F.lit(sorted(r[0] for r in found.collect())).cast(f"array<{found.dtypes[0][1]}>")
 
 
 def first_token_list(text: Column) -> Column:
