@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,41 @@ SHARD = 200_000
 PIECE = "piece int, start long, length long, ids binary"
 
 
+# Between a letter and a sign that belongs to another token; not before an apostrophe or in a special token's name.
+TOKEN_EDGE = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=-@\[-`{}~])")
+KNOWN_WORDS = 500_000
+
+
+class WordIds:
+    """Token ids of texts, each word tokenized once while it is remembered.
+
+    For vocabularies that ignore case and white space and never join letters
+    with signs, so a text's ids are those of its words in turn.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        # Spark runs a task per core; threads inside a task only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[bytes, list[int]] = {}
+
+    def of(self, text: str) -> list[int]:
+        words = TOKEN_EDGE.sub(b" ", text.encode()).split()
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        mixed = []
+        for word in set(words) - self.known.keys():
+            if word.isalpha():
+                self.known[word] = [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
+            else:
+                mixed.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in mixed], add_special_tokens=False)
+        self.known.update(zip(mixed, (e.ids for e in found)))
+        return [i for word in words for i in self.known[word]]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids): each text's ids and the end id, cut only beyond ``capacity``.
@@ -23,12 +59,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """
 
     def cut(batches):
-        from tokenizers import Tokenizer
-
-        words = Tokenizer.from_file(tokenizer)
+        words = WordIds(tokenizer)
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(words.encode(text, add_special_tokens=False).ids + [end_id], dtype="<u4")
+                ids = np.array(words.of(text) + [end_id], dtype="<u4")
                 starts = range(0, len(ids), capacity)
                 parts = [ids[s:s + capacity] for s in starts]
                 yield {"doc_id": np.full(len(parts), doc, dtype=object), "piece": np.arange(len(parts)), "start": starts,

@@ -116,6 +116,17 @@ def test_contained_items_equal_a_full_comparison(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == wanted
 
 
+def test_word_ids_equal_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
+    words = packing.WordIds(packing.default_tokenizer())
+    rng = random.Random(3)
+    parts = ["It's", "we'LL", "a.b", "x<|endoftext|>y", "<|ENDOFTEXT|>", "e\u0301.", "e\u0338", "a=\u0338b", "9km", "don't-stop", "\u00a0", "\x1c",
+             "ΣΑΣ", "İx", "\n", "...", "(a)", "|", "<", ">", "'", "s", "ß,", "漢字。", "\u0301", "_", "🙂k", "\t", " "]
+    texts = ["", " ", *("".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(3000))]
+    for text in texts:
+        assert words.of(text) == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_sequences_hold_every_token_once(spark, docs):
     pieces = packing.token_pieces(docs, packing.default_tokenizer(), capacity=64)
     rows = packing.pack(spark, pieces, capacity=64).toPandas()
