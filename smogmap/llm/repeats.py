@@ -1,6 +1,6 @@
 """Removal of byte passages that occur earlier in the same collection.
 
-Every 100-byte string is owned by the smallest hash among the 50-byte strings
+Every 100-byte string is owned by the smallest hash among the 33-byte strings
 in it.  Neighbouring strings with one owner form a segment, so a text has few
 segments and equal strings always lie in segments with equal owners.  Equal
 segments collapse first; only the first copy of segments that share an owner
@@ -61,7 +61,7 @@ def owners(hashes: np.ndarray, span: int) -> np.ndarray:
 
 def segments(data: bytes, length: int):
     """(owner hash, segment hash, first start, last start) arrays, one block of the text at a time."""
-    gram = length // 2
+    gram = length // 3
     raw = np.frombuffer(data, dtype=np.uint8)
     for base in range(0, len(raw) - length + 1, BLOCK):
         block = raw[base:base + BLOCK + length - 1]
@@ -90,13 +90,24 @@ def removed_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataFrame:
     """(row, ranges) of bytes covered by strings that start earlier; ``texts`` has row and text."""
 
+    def owned(batches):
+        for batch in batches:
+            for text in batch["text"]:
+                for owner, *_ in segments(text.encode(), length):
+                    yield {"owner": owner}
+
     def cut(batches):
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
                 for owner, whole, first, last in segments(text.encode(), length):
                     yield {"owner": owner, "whole": whole, "row": np.full(len(first), row), "first": first, "last": last}
 
-    parts = saved(spark, texts.mapInPandas(lambda b: in_batches(cut(b)), "owner long, whole long, row long, first long, last long"), "segments")
+    # Most owners occur once, and their strings with them; only the others' segments are kept.
+    again = saved(spark, texts.select("text").mapInPandas(lambda b: in_batches(owned(b)), "owner long").groupBy("owner").agg(
+        F.count("*").alias("n")).filter("n > 1").select("owner"), "owners")
+    parts = saved(spark, texts.mapInPandas(
+        lambda b: in_batches(cut(b)), "owner long, whole long, row long, first long, last long").join(
+        again, "owner", "left_semi"), "segments")
     heads = saved(spark, parts.groupBy("owner", "whole").agg(
         F.min(F.struct("row", "first", "last")).alias("head"), F.count("*").alias("copies")), "heads")
     copied = parts.join(heads.filter("copies > 1"), ["owner", "whole"]).filter(
