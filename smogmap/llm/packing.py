@@ -41,7 +41,7 @@ class WordIds:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         mixed = []
-        for word in set(words) - self.known.keys():
+        for word in {w for w in words if w not in self.known}:
             if word.isalpha():
                 self.known[word] = [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
             else:
