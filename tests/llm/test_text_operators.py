@@ -229,6 +229,26 @@ def test_licenses_come_from_headers_then_directories(spark):
         "z/x.py": (None, None), None: (None, None)}
 
 
+def test_standard_license_wordings_are_told_apart(spark):
+    texts = dict((license, text) for license, level, text in licenses.known_templates() if level == licenses.FULL)
+    gpl = """/* This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version %s
+ * of the License, or (at your option) any later version.
+ */\nint main() {}"""
+    wanted = {
+        "MIT License": "MIT", "BSD 3-Clause License": "BSD-3-Clause", "# SPDX-License-Identifier: MIT\ncode": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-or-later\ncode": "GPL-2.0", gpl % 2: "GPL-2.0", gpl % 3: "GPL-3.0",
+        "MIT License\n\nCopyright (c) 2020 A\n\n" + licenses.MIT: "MIT", "Copyright A\n" + licenses.BSD_2 + "\nTHIS SOFTWARE": "BSD-2-Clause",
+        "Copyright A\n" + licenses.BSD_3 + "\nTHIS SOFTWARE": "BSD-3-Clause",
+        "# " + licenses.MPL_HEADER.replace("\n", "\n# ") + "\nimport a": "MPL-2.0",
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0", "License": None, "the terms of the trade": None,
+        **{text: license for license, text in texts.items()}}
+    files = spark.createDataFrame([(f"{i}/x", t) for i, t in enumerate(wanted)], "path string, text string")
+    rows = licenses.license_scan(spark, files).select("path", "license_scan.license").collect()
+    assert {int(r.path[:-2]): r.license for r in rows} == dict(enumerate(wanted.values()))
+
+
 def test_every_operator_takes_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
