@@ -12,7 +12,7 @@ from smogmap.llm.common import free_name, saved, whole_text
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
-COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, dup_line_chars long"
 
 
 def text_counts(text: str) -> tuple[int, ...]:
@@ -30,8 +30,13 @@ def text_counts(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated, len(lines))
 
 
+def repeated_line_chars(text: str) -> int:
+    """Characters, without blanks, of lines that occur earlier in the text."""
+    return sum((n - 1) * (len(line) - sum(map(line.count, BLANKS))) for line, n in Counter(text.split("\n")).items() if n > 1)
+
+
 def _counts(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_counts(t) for t in texts], columns=[c.split()[0] for c in COUNTS.split(", ")])
+    return pd.DataFrame([(*text_counts(t), repeated_line_chars(t)) for t in texts], columns=[c.split()[0] for c in COUNTS.split(", ")])
 
 
 def host_prior(failures: DataFrame) -> tuple[float, float]:
@@ -50,8 +55,8 @@ def judge(spark: SparkSession, docs: DataFrame, keep: list[str], host_col: str =
 
     A document fails the base rules with under 50 words or over half of them in
     repeated trigrams.  It fails a rule, too, with more than one symbol per ten
-    words or over 30 % repeated lines.  Failures are counted per host and the
-    rate is shrunk to the prior over all hosts; a host whose rate exceeds
+    words or over 30 % of its characters in repeated lines; short lines that
+    recur in a long text do no harm.  Failures are counted per host and the rate is shrunk to the prior over all hosts; a host whose rate exceeds
     ``max_host_rate`` loses all its documents.  Null texts are empty; a null host is a host of
     its own; an empty table gives an empty result.
     """
@@ -60,7 +65,7 @@ def judge(spark: SparkSession, docs: DataFrame, keep: list[str], host_col: str =
                                     F.pandas_udf(_counts, COUNTS)(whole_text(text_col)).alias(out)), "counts")
     q = F.col(out)
     base = (q["n_words"] < 50) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
-    failed = base | (10 * q["n_symbols"] > q["n_words"]) | (10 * q["n_dup_lines"] > 3 * q["n_lines"])
+    failed = base | (10 * q["n_symbols"] > q["n_words"]) | (10 * q["dup_line_chars"] > 3 * q["word_chars"])
     hosts = saved(spark, rows.groupBy(host).agg(F.count("*").alias("n"), F.sum(failed.cast("long")).alias("bad")), "hosts")
     a, b = host_prior(hosts)
     rates = hosts.select(host, ((F.col("bad") + a) / (F.col("n") + a + b)).alias("host_rate"))

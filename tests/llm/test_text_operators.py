@@ -157,6 +157,14 @@ def test_quality_counts_and_host_verdict(spark):
     assert {r[0] for r in judged.filter(F.col(q)["kept"]).select("doc_id").collect()} == set(range(300, 350))
 
 
+def test_a_short_repeated_line_does_not_reject_a_long_text(spark):
+    prose = " ".join(f"word{i}" for i in range(120))
+    texts = [f"short line\n{prose}\nshort line", f"{prose}\n{prose}\nend"]
+    rows = [(i, t, f"s{i}", "", 0) for i, t in enumerate(texts)]
+    judged, q = quality.judge(spark, spark.createDataFrame(rows, DOCS), ["doc_id"])
+    assert {r[0]: r[1] for r in judged.select("doc_id", f"{q}.kept").collect()} == {0: True, 1: False}
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://b.example/x", "line\r\n\r\nWARC/1.1\r\n"), (2, "http://A.example/y\n", "same é"), (3, None, "same é"),
              (4, "http://a.example/", None), (5, "nohost", ""), (None, "http://a.example/z", "n")]
