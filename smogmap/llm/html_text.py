@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -16,8 +16,9 @@ from smogmap.llm.common import whole_text
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style noscript template iframe object svg canvas head title button select textarea option".split())
+HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 CONTENT = {"article", "main"}
-BOILERPLATE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+BOILERPLATE = {"nav", "footer", "aside", "dialog", "menu"}
 BOILERPLATE_NAMES = re.compile(
     r"(?i)(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav\w*|menu|breadcrumbs?|sidebar|"
     r"footer|header|masthead|comments?|replies|disqus|related|share|social|subscribe|newsletter|popup|modal)($|[\s_-])")
@@ -29,6 +30,8 @@ class Block:
     parent: int
     zone: str
     linked: float
+    suspects: tuple[int, ...] = ()
+    doubt: float = 0.0
 
 
 class Blocks(HTMLParser):
@@ -36,7 +39,7 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, str]] = [("", 0, "")]
+        self.open: list[tuple[str, int, str, tuple[int, ...]]] = [("", 0, "", ())]
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.link_chars = 0
@@ -45,33 +48,42 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, parent, zone = next(e for e in reversed(self.open) if e[0] not in INLINE)
-            self.blocks.append(Block(text, parent, zone, min(1.0, self.link_chars / len(text))))
+            _, parent, zone, suspects = next(e for e in reversed(self.open) if e[0] not in INLINE)
+            self.blocks.append(Block(text, parent, zone, min(1.0, self.link_chars / len(text)), suspects))
         self.parts, self.link_chars = [], 0
 
+    def end_head(self) -> None:
+        """The end tag of the head may be left out; text or a tag of the body ends it, too."""
+        at = next((i for i, e in enumerate(self.open) if e[0] == "head"), 0)
+        if at:
+            del self.open[at:]
+
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE and tag != "br":
             self.end_block()
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in HEAD):
+            self.end_head()
         if tag in VOID:
             self.parts.append(" ")
             return
         if tag in ("p", "li") and self.open[-1][0] == tag:
             self.open.pop()
-        zone = self.open[-1][2]
+        zone, suspects = self.open[-1][2:]
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in UNSEEN or any(k == "hidden" for k, _ in attrs):
             zone = "unseen"
         elif zone != "unseen":
             if tag in CONTENT and not BOILERPLATE_NAMES.search(named):
-                zone = "content"
-            elif tag in BOILERPLATE or (tag not in ("html", "body") and BOILERPLATE_NAMES.search(named)) or (
-                    tag == "header" and zone != "content"):
+                zone, suspects = "content", ()
+            elif tag in BOILERPLATE or (tag == "header" and zone != "content"):
                 zone = "boilerplate"
+            elif tag == "form" or (tag not in ("html", "body") and BOILERPLATE_NAMES.search(named)):
+                suspects += (self.elements + 1,)
         self.elements += 1
-        self.open.append((tag, self.elements, zone))
+        self.open.append((tag, self.elements, zone, suspects))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -82,15 +94,37 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if self.open[-1][2] != "unseen":
             self.parts.append(data)
             if any(e[0] == "a" for e in self.open[-3:]):
                 self.link_chars += len(data.strip())
 
 
+def weigh_suspects(blocks: list[Block]) -> None:
+    """Set how far forms and telling names around each block speak against it.
+
+    The doubt about such an element fades with the unlinked words inside it,
+    unless the page has text of its own outside: a form or a class name around
+    the whole page says little, a long comment section below an article much.
+    """
+    inside: Counter[int] = Counter()
+    outside = 0.0
+    for block in blocks:
+        words = len(block.text.split()) * (1 - block.linked)
+        for element in block.suspects:
+            inside[element] += words
+        if not block.suspects and block.zone != "boilerplate":
+            outside += words * (10 if block.zone == "content" else 1)
+    for block in blocks:
+        block.doubt = max((min(1.0, max(30, 4 * outside) / max(inside[e], 1)) for e in block.suspects), default=0.0)
+
+
 def content_score(block: Block) -> float:
     """Evidence that a block is content, in log odds."""
     score = {"content": 4.0, "boilerplate": -6.0}.get(block.zone, 0.0)
+    score += block.doubt * (-6.0 - score)
     words = len(block.text.split())
     return score + min(words, 30) / 10 - 0.5 - 3.0 * block.linked
 
@@ -155,10 +189,12 @@ def main_text(html: str) -> str:
     page.close()
     page.end_block()
     blocks = page.blocks
+    weigh_suspects(blocks)
+    kinds = ["boilerplate" if b.doubt > 0.5 else b.zone for b in blocks]
     edges, last = [], {}
     for i, block in enumerate(blocks):
         if i:
-            edges.append((i - 1, i, 0.6 if blocks[i - 1].zone == block.zone else 0.1))
+            edges.append((i - 1, i, 0.6 if kinds[i - 1] == kinds[i] else 0.1))
         if block.parent in last:
             edges.append((last[block.parent], i, 0.4))
         last[block.parent] = i

@@ -196,6 +196,18 @@ def test_main_text_leaves_boilerplate_out():
         html_text.main_text(odd)
 
 
+def test_wrappers_and_open_heads_do_not_empty_a_page():
+    prose = [" ".join(f"word{i}" for i in range(n, n + 60)) for n in (0, 60, 120)]
+    body = "".join(f"<p>{p}</p>" for p in prose)
+    nav = "<nav><a href=/>Home</a></nav>"
+    aside = '<div class="sidebar"><p>Other things to read here</p></div>'
+    for page in (f"<html><head><title>T</title><body>{nav}{body}", f"<head><title>T</title><meta charset=utf-8>{nav}{body}",
+                 f"<title>T</title></head><body><form action=/>{nav}{body}<input></form>",
+                 f'<body><div class="page has-sidebar">{nav}{body}{aside}</div>'):
+        assert html_text.main_text(page) == "\n".join(prose)
+    assert html_text.main_text(f"<article>{prose[0]}</article><div id=comments>{body * 3}</div>") == prose[0]
+
+
 def test_cut_equals_the_best_of_all_labellings():
     rng = random.Random(4)
     for _ in range(30):
