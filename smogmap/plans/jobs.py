@@ -22,7 +22,7 @@ from smogmap.operators import scenario as sc
 from smogmap.operators import traffic as tr
 from smogmap.operators.common import join_checked
 from smogmap.plans.stores import ScenarioStores, now, store_root
-from smogmap.session import dataset_dir
+from smogmap.session import dataset_dir, written
 from smogmap.sources import air_feed as air_src
 from smogmap.sources import emissions as em_src
 from smogmap.sources import passages as pas
@@ -62,12 +62,10 @@ def _demand(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- passages
 
 def ingest_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land passages into the day store (latest batch per day) and quarantine bad rows."""
-    t = Tables(spark, tables_dir)
-    path = dataset_dir(spark, tables_dir, "passages")
-    pas.write_days(pas.with_day_markers(_stored(t), pas.latest_batches(t.passages)), path)
-    pas.passage_quarantine(t.passages).write.mode("overwrite").parquet(dataset_dir(spark, tables_dir, "passage_quarantine"))
-    return pas.read_days(spark, path)
+    """Land passages into the day store (latest batch per day), bad rows quarantined with their reason."""
+    store = pas.day_store(spark, dataset_dir(spark, tables_dir, "passages"))
+    store.merge(pas.day_rows(Tables(spark, tables_dir).passages, F.lit("passages")))
+    return pas.read_days(store)
 
 
 def passage_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,12 +114,12 @@ def export_keyed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_air_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the feed into the month-partitioned readings store; quarantine bad documents."""
     t = Tables(spark, tables_dir)
-    path = dataset_dir(spark, tables_dir, "air_readings")
-    air_src.write_months(_readings(t), path)
+    store = air_src.month_store(spark, dataset_dir(spark, tables_dir, "air_readings"))
+    store.merge(written(air_src.month_rows(t.air_feed, F.lit("air_feed"))))
     air_src.unparsable_documents(t.air_feed).write.mode("overwrite").parquet(
         dataset_dir(spark, tables_dir, "air_quarantine")
     )
-    return air_src.read_months(spark, path)
+    return air_src.read_months(store)
 
 
 def aligned_air_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

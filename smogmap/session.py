@@ -64,10 +64,11 @@ def written(df: DataFrame) -> DataFrame:
 
 # Version of the stored layouts and their semantics; a change gets new folders
 # instead of reading stores written under other rules.
-STORE_VERSION = "v1"
+STORE_VERSION = "v2"
 
 
 def dataset_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """A folder below the work folder that belongs to one input data set."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    place = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return "/".join([work_dir(spark), "smogmap", STORE_VERSION, tag, *parts])

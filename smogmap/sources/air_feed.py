@@ -8,11 +8,12 @@ newer document replaces all readings of the older one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogmap.functions.clock import iso_local
 from smogmap.schemas import AIR_BODY
+from smogmap.sources.store import PartStore
 
 # Metrics of the town's low-cost sensors; 'pm2.5' is stored as 'pm25'.
 METRICS = ["no2", "pm25", "pm10", "o3", "temp", "hum"]
@@ -71,79 +72,50 @@ def newest_features(features: DataFrame) -> DataFrame:
 
 
 def points(features: DataFrame) -> DataFrame:
-    """One row per readable series point: sensor_id, ts, metric, value."""
-    series = features.select("sensor_id", F.explode("series").alias("metric", "pts"))
-    pts = series.select(
-        "sensor_id",
-        F.when(F.col("metric") == "pm2.5", F.lit("pm25")).otherwise(F.col("metric")).alias("metric"),
-        F.inline("pts"),
+    """One row per series point, columns of the features kept; ts is null where nothing can be read."""
+    kept = [c for c in features.columns if c not in ("series", "coordinates", "aqi")]
+    pts = features.select(*kept, F.explode_outer("series").alias("metric", "pts")).select(
+        *kept, F.when(F.col("metric") == "pm2.5", F.lit("pm25")).otherwise(F.col("metric")).alias("metric"),
+        F.inline_outer("pts"),
     )
-    value = F.col("value").try_cast("double")
-    return pts.select(
-        "sensor_id", iso_local(F.col("time")).alias("ts"), "metric", value.alias("value")
-    ).filter(
-        F.col("ts").isNotNull() & F.col("value").isNotNull() & (F.col("value") != F.lit(MISSING_VALUE))
-    )
-
+    value = F.nullif(F.col("value").try_cast("double"), F.lit(MISSING_VALUE))
+    return pts.select(*kept, F.when(value.isNotNull(), iso_local(F.col("time"))).alias("ts"), "metric", value.alias("value"))
 
-def readings_by_document_month(air_feed: DataFrame) -> DataFrame:
-    """Readings of the newest documents, deduplicated within each document month.
 
-    Columns sensor_id, doc_month, ts, metric, value.  Used where a store is
-    rebuilt one document month at a time.
-    """
-    pts = _points_with_month(newest_features(sensor_features(air_feed)))
-    return pts.groupBy("sensor_id", "doc_month", "ts", "metric").agg(F.max("value").alias("value"))
+def hourly(pts: DataFrame) -> DataFrame:
+    """One reading per sensor, hour and metric: the largest value where a time is repeated."""
+    return pts.filter(F.col("ts").isNotNull()).groupBy("sensor_id", "ts", "metric").agg(
+        F.max("value").alias("value")).withColumn("month", F.trunc(F.to_date("ts"), "month"))
 
 
-def _points_with_month(features: DataFrame) -> DataFrame:
-    series = features.select("sensor_id", "doc_month", F.explode("series").alias("metric", "pts"))
-    pts = series.select(
-        "sensor_id", "doc_month",
-        F.when(F.col("metric") == "pm2.5", F.lit("pm25")).otherwise(F.col("metric")).alias("metric"),
-        F.inline("pts"),
-    )
-    value = F.col("value").try_cast("double")
-    return pts.select(
-        "sensor_id", "doc_month", iso_local(F.col("time")).alias("ts"), "metric", value.alias("value")
-    ).filter(
-        F.col("ts").isNotNull() & F.col("value").isNotNull() & (F.col("value") != F.lit(MISSING_VALUE))
-    )
+def readings(air_feed: DataFrame) -> DataFrame:
+    """Hourly readings of the newest documents: sensor_id, ts, metric, value, month."""
+    return hourly(points(newest_features(sensor_features(air_feed))))
 
 
-def merge_months(by_month: DataFrame) -> DataFrame:
-    """Collapse document-month readings to one per sensor, hour and metric (largest value)."""
-    return by_month.groupBy("sensor_id", "ts", "metric").agg(F.max("value").alias("value")).withColumn(
-        "month", F.trunc(F.to_date("ts"), "month")
-    )
+MONTH_STORE = """sensor_id bigint, ts timestamp_ntz, metric string, value double, fetched_at timestamp_ntz, doc_id bigint,
+source string, doc_month date"""
+# Partition of documents whose date cannot be read.
+NO_MONTH = "1970-01-01"
 
 
-def readings(air_feed: DataFrame) -> DataFrame:
-    """Hourly readings of the newest documents: sensor_id, ts, metric, value, month.
+def month_store(spark: SparkSession, path: str) -> PartStore:
+    """Months of readings, each sensor's from its newest document of the month.
 
-    A time repeated within a series keeps the largest value.
+    A sensor whose newest document holds no reading keeps a row without a
+    time, so its older readings are gone all the same.
     """
-    pts = points(newest_features(sensor_features(air_feed)))
-    return pts.groupBy("sensor_id", "ts", "metric").agg(F.max("value").alias("value")).withColumn(
-        "month", F.trunc(F.to_date("ts"), "month")
-    )
+    return PartStore(spark, path, MONTH_STORE, "doc_month", ["sensor_id", "doc_month"], ["fetched_at", "doc_id"])
 
 
-def write_months(readings_df: DataFrame, path: str) -> None:
-    """Overwrite exactly the months present in the readings store (idempotent)."""
-    (
-        readings_df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+def month_rows(air_feed: DataFrame, source: Column) -> DataFrame:
+    """Readings of the newest documents in the layout of the month store."""
+    pts = points(newest_features(sensor_features(air_feed)))
+    month = F.coalesce("doc_month", F.lit(NO_MONTH).cast("date"))
+    return pts.withColumn("doc_month", month).groupBy("sensor_id", "doc_month", "fetched_at", "doc_id", "ts", "metric").agg(
+        F.max("value").alias("value")).withColumn("source", source)
 
 
-def read_months(spark, path: str, start_date=None, end_date=None) -> DataFrame:
-    """Read the readings store, pruning to months that overlap [start_date, end_date]."""
-    df = spark.read.parquet(path)
-    if start_date is not None:
-        df = df.filter(F.col("month") >= F.trunc(F.lit(str(start_date)).cast("date"), "month"))
-    if end_date is not None:
-        df = df.filter(F.col("month") <= F.trunc(F.lit(str(end_date)).cast("date"), "month"))
-    return df.select("sensor_id", "ts", "metric", "value", "month")
+def read_months(store: PartStore) -> DataFrame:
+    """The readings the month store holds: sensor_id, ts, metric, value, month."""
+    return hourly(store.rows())

@@ -8,11 +8,12 @@ quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmap.functions.clock import at_seconds, passage_clock
 from smogmap.operators.common import join_checked
+from smogmap.sources.store import PartStore
 
 STORED_COLUMNS = ["box_id", "ts", "entry_velocity", "average_velocity", "measure_date", "fetched_at"]
 
@@ -86,44 +87,44 @@ def passage_quarantine(passages: DataFrame) -> DataFrame:
     )
 
 
-def with_day_markers(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Add one marker row per input day (box_id null) carrying the day's latest fetch.
+DAY_STORE = """date string, time string, box_id bigint, ts timestamp_ntz, entry_velocity double, average_velocity double,
+fetched_at timestamp_ntz, reason string, source string, measure_date date"""
+# Partition of rows whose date cannot be read; they are all quarantined.
+NO_DAY = "1970-01-01"
 
-    Dynamic partition overwrite replaces only days that receive rows; the
-    marker makes a day whose newest batch has no valid row replace its older
-    contents too.  Readers drop markers.
-    """
-    markers = latest.select(
-        F.lit(None).cast("long").alias("box_id"),
-        F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("double").alias("entry_velocity"),
-        F.lit(None).cast("double").alias("average_velocity"),
-        F.col("date").try_cast("date").alias("measure_date"),
-        "fetched_at",
-    )
-    return stored.select(*STORED_COLUMNS).unionByName(markers)
+
+def day_store(spark: SparkSession, path: str) -> PartStore:
+    """Days of passages, each holding its latest batch: valid rows and quarantined ones."""
+    return PartStore(spark, path, DAY_STORE, "measure_date", ["date"], ["fetched_at"])
 
 
-def write_days(stored: DataFrame, path: str) -> None:
-    """Replace exactly the days present in ``stored`` in a store partitioned by measure_date.
+def day_rows(passages: DataFrame, source: Column) -> DataFrame:
+    """Raw passages in the layout of the day store, superseded batches left out.
 
-    Dynamic partition overwrite makes a rerun, or a restart after a failed
-    write, leave the same table.  Rows are not shuffled by day: a busy day
-    would land in one task; the writer sorts each task's rows by day instead.
+    A quarantined row carries its reason and its time as written.
     """
-    (
-        stored.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("measure_date")
-        .parquet(path)
+    bad = F.col("reason").isNotNull()
+    day = F.col("date").try_cast("date")
+    return classify(latest_batch_rows(passages.withColumn("source", source))).select(
+        "date", F.when(bad, F.col("time")).alias("time"), F.col("boxID").alias("box_id"),
+        F.when(~bad, at_seconds(day, F.col("_secs"))).alias("ts"),
+        F.col("entryVelocity").alias("entry_velocity"), F.col("averageVelocity").alias("average_velocity"),
+        "fetched_at", "reason", "source", F.coalesce(day, F.lit(NO_DAY).cast("date")).alias("measure_date"),
     )
 
 
-def read_days(spark, path: str, start_date=None, end_date=None) -> DataFrame:
-    """Read the day store; a date range prunes partitions."""
-    df = spark.read.parquet(path)
+def read_days(store: PartStore, start_date=None, end_date=None) -> DataFrame:
+    """Valid passages of the day store; a date range prunes partitions."""
+    df = store.rows()
     if start_date is not None:
         df = df.filter(F.col("measure_date") >= F.lit(str(start_date)).cast("date"))
     if end_date is not None:
         df = df.filter(F.col("measure_date") <= F.lit(str(end_date)).cast("date"))
-    return df.filter(F.col("box_id").isNotNull()).select(*STORED_COLUMNS)
+    return df.filter(F.col("reason").isNull()).select(*STORED_COLUMNS)
+
+
+def read_quarantine(store: PartStore) -> DataFrame:
+    """Quarantined rows of the day store, columns as landed, with the reason."""
+    return store.rows().filter(F.col("reason").isNotNull()).select(
+        "date", "time", F.col("box_id").alias("boxID"), F.col("entry_velocity").alias("entryVelocity"),
+        F.col("average_velocity").alias("averageVelocity"), "fetched_at", "reason")

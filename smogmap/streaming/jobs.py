@@ -1,39 +1,28 @@
 """Streaming ingestion of passages, air documents and emission output.
 
-Every job reads its feed with ``readStream`` and applies each micro-batch in
-``foreachBatch`` in two idempotent steps:
-
-1. land the batch's raw rows in a landing table, overwriting the partition
-   of its own ``batch_id`` (a replayed batch replaces itself);
-2. rebuild only what the batch touched (days, document months) from all
-   landed rows, overwriting those partitions of the served store.
-
-Because step 2 always rebuilds from everything landed so far, the result
-does not depend on arrival order, on late batches or on where a run was
-stopped; the stream checkpoint makes a restart resume at the first
-unfinished batch.
+Every job reads its feed with ``readStream`` and merges each micro-batch into
+its store in ``foreachBatch``.  Rows name the batch they came in, so a
+replayed batch replaces itself, and newer versions replace older ones whatever
+the order they land in.  The stream checkpoint makes a restart resume at the
+first unfinished batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from smogmap.operators import emissions as em
 from smogmap.operators import traffic as tr
 from smogmap.schemas import AIR_FEED, EMISSION_STEPS, PASSAGES
-from smogmap.session import dataset_dir
+from smogmap.session import dataset_dir, written
 from smogmap.sources import air_feed as air_src
 from smogmap.sources import emissions as em_src
 from smogmap.sources import passages as pas
+from smogmap.sources.store import read_or_empty
 from smogmap.sources.tables import table_path
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-
-
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     (
         df.write.mode("overwrite")
@@ -48,10 +37,9 @@ def _run(spark: SparkSession, schema, source: str, checkpoint: str, apply, max_f
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if source.rstrip("/").endswith(".parquet") and "/" in source:
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        source = folder
+    # Spark streams from folders and patterns; this pattern also fits a single file.
+    source = source.rstrip("/")
+    source = f"{source[:-1]}[{source[-1]}]"
     query = (
         reader.parquet(source)
         .writeStream.foreachBatch(apply)
@@ -69,57 +57,33 @@ class PassageStream:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.landing = f"{self.root}/landing"
-        self.days = f"{self.root}/days"
-        self.quarantine = f"{self.root}/quarantine"
-        self.counts = f"{self.root}/counts"
-        self.checkpoint = f"{self.root}/_checkpoint"
+        root = root.rstrip("/")
+        self.days = pas.day_store(spark, f"{root}/days")
+        self.counts = f"{root}/counts"
+        self.checkpoint = f"{root}/_checkpoint"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _overwrite(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), self.landing, "date", "batch_id")
-        touched = sorted(r[0] for r in batch.select("date").distinct().collect())
-        if not touched:
-            return
-        raw = spark.read.schema(_with_batch(PASSAGES)).parquet(self.landing).filter(F.col("date").isin(touched))
-        raw = raw.drop("batch_id")
-        latest = pas.latest_batches(raw).persist()
-        # The touched days' rows feed three stores; classify them once.
-        rows = pas.classify(pas.latest_batch_rows(raw)).persist()
-        stored = pas.to_stored(rows)
-        _overwrite(pas.with_day_markers(stored, latest), self.days, "measure_date")
-        bad = rows.filter(F.col("reason").isNotNull()).select(
-            "date", "time", "boxID", "entryVelocity", "averageVelocity", "fetched_at", "reason"
-        )
-        bad_markers = latest.select(
-            "date", F.lit(None).cast("string").alias("time"), F.lit(None).cast("long").alias("boxID"),
-            F.lit(None).cast("double").alias("entryVelocity"), F.lit(None).cast("double").alias("averageVelocity"),
-            "fetched_at", F.lit(None).cast("string").alias("reason"),
-        )
-        _overwrite(bad.unionByName(bad_markers), self.quarantine, "date")
-        counts = tr.traffic_counts(stored, "10 minutes").withColumn("measure_date", F.to_date("ts"))
-        count_markers = latest.select(
+        changed = self.days.merge(pas.day_rows(batch, F.lit(f"batch {batch_id}")))
+        counts = tr.traffic_counts(pas.read_days(self.days).join(changed, "measure_date", "left_semi"), "10 minutes")
+        # A row without a box for each changed day, so that a day left without passages is replaced too.
+        markers = changed.select(
             F.lit(None).cast("long").alias("box_id"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-            F.lit(0).cast("long").alias("vehicles"), F.col("date").try_cast("date").alias("measure_date"),
+            F.lit(0).cast("long").alias("vehicles"), "measure_date",
         )
-        _overwrite(counts.unionByName(count_markers), self.counts, "measure_date")
-        rows.unpersist()
-        latest.unpersist()
+        _overwrite(counts.withColumn("measure_date", F.to_date("ts")).unionByName(markers), self.counts, "measure_date")
 
     def run(self, source: str, max_files: int | None = None) -> None:
         _run(self.spark, PASSAGES, source, self.checkpoint, self.apply, max_files)
 
     def read_days(self) -> DataFrame:
-        return pas.read_days(self.spark, self.days)
+        return pas.read_days(self.days)
 
     def read_counts(self) -> DataFrame:
-        c = self.spark.read.parquet(self.counts)
-        return c.filter(F.col("box_id").isNotNull()).select("box_id", "ts", "vehicles")
+        schema = "box_id bigint, ts timestamp_ntz, vehicles bigint, measure_date date"
+        return read_or_empty(self.spark, self.counts, schema).filter(F.col("box_id").isNotNull()).drop("measure_date")
 
     def read_quarantine(self) -> DataFrame:
-        q = self.spark.read.parquet(self.quarantine)
-        return q.filter(F.col("reason").isNotNull())
+        return pas.read_quarantine(self.days)
 
 
 def _passage_stream(spark: SparkSession, tables_dir: str) -> PassageStream:
@@ -141,43 +105,22 @@ def stream_traffic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- air documents
 
 class AirStream:
-    """Readings store kept current from landing air-feed documents.
-
-    The store is partitioned by document month; the served readings collapse
-    months to one value per sensor, hour and metric.
-    """
+    """Readings store kept current from landing air-feed documents."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.landing = f"{self.root}/landing"
-        self.readings = f"{self.root}/readings"
-        self.checkpoint = f"{self.root}/_checkpoint"
+        root = root.rstrip("/")
+        self.months = air_src.month_store(spark, f"{root}/months")
+        self.checkpoint = f"{root}/_checkpoint"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        month = F.trunc(F.col("measure_date").try_cast("date"), "month")
-        landed = batch.withColumn("doc_month", month).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _overwrite(landed, self.landing, "doc_month", "batch_id")
-        touched = sorted(r[0] for r in landed.select("doc_month").distinct().collect() if r[0] is not None)
-        if not touched:
-            return
-        docs = spark.read.parquet(self.landing).filter(F.col("doc_month").isin(touched))
-        docs = docs.select(*[c.name for c in AIR_FEED.fields])
-        by_month = air_src.readings_by_document_month(docs)
-        markers = spark.createDataFrame([(m,) for m in touched], "doc_month date").select(
-            F.lit(None).cast("long").alias("sensor_id"), "doc_month",
-            F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("metric"),
-            F.lit(None).cast("double").alias("value"),
-        )
-        _overwrite(by_month.unionByName(markers), self.readings, "doc_month")
+        self.months.merge(written(air_src.month_rows(batch, F.lit(f"batch {batch_id}"))))
 
     def run(self, source: str, max_files: int | None = None) -> None:
         _run(self.spark, AIR_FEED, source, self.checkpoint, self.apply, max_files)
 
     def read(self) -> DataFrame:
-        r = self.spark.read.parquet(self.readings).filter(F.col("sensor_id").isNotNull())
-        return air_src.merge_months(r).select("sensor_id", "ts", "metric", "value", "month")
+        return air_src.read_months(self.months)
 
 
 def stream_air_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,6 +133,8 @@ def stream_air_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- emission output
 
 RAW_SUMS = ["co2", "co", "nox", "pmx", "fuel"]
+PARTIALS = """sim_id string, minute bigint, lat_cell bigint, lng_cell bigint, co2 double, co double, nox double, pmx double,
+fuel double, batch_id bigint"""
 
 
 class EmissionStream:
@@ -216,7 +161,7 @@ class EmissionStream:
         _run(self.spark, EMISSION_STEPS, source, self.checkpoint, self.apply, max_files)
 
     def read(self) -> DataFrame:
-        p = self.spark.read.parquet(self.partials)
+        p = read_or_empty(self.spark, self.partials, PARTIALS)
         g = p.groupBy(*em.GRID_KEYS).agg(*[F.sum(c).alias(c) for c in RAW_SUMS])
         return g.select(*em.GRID_KEYS, *[(F.col(c) / 1000.0).alias(c) for c in em.POLLUTANTS], "fuel")
 

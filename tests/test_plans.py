@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from smogmap.plans import jobs
 from smogmap.streaming import jobs as stream_jobs
@@ -65,9 +66,9 @@ def test_day_store_range_prunes_partitions(spark, sf0001, scratch):
     from smogmap.sources.tables import Tables
 
     raw = Tables(spark, sf0001).passages
-    path = f"{scratch}/days"
-    pas.write_days(pas.with_day_markers(pas.stored_passages(raw), pas.latest_batches(raw)), path)
+    store = pas.day_store(spark, f"{scratch}/days")
+    store.merge(pas.day_rows(raw, F.lit("feed")))
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = _plan(pas.read_days(spark, path, "2025-10-01", "2025-10-07"))
+    plan = _plan(pas.read_days(store, "2025-10-01", "2025-10-07"))
     filters = plan[plan.index("PartitionFilters: "):].split("], ")[0]
     assert "measure_date" in filters and "2025-10-01" in filters and "2025-10-07" in filters
