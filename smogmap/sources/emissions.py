@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmap.functions.geo import network_to_lonlat
+from smogmap.sources.store import PartStore
 
 SAMPLE_COLUMNS = [
     "sim_id", "time_s", "vehicle_id", "eclass", "lat", "lng",
@@ -34,11 +35,21 @@ def emission_samples(steps: DataFrame, columns: list[str] | None = None) -> Data
     if "lat" in columns or "lng" in columns:
         fields += ["x", "y"]
     zipped = F.arrays_zip(*[F.col(f"vehicle.{f}").alias(f) for f in fields])
-    flat = steps.select("sim_id", F.col("time").alias("time_s"), F.explode(zipped).alias("v"))
+    source = [c for c in columns if c == "source"]
+    flat = steps.select("sim_id", *source, F.col("time").alias("time_s"), F.explode(zipped).alias("v"))
     lng, lat = network_to_lonlat(F.col("v.x"), F.col("v.y"))
     exprs = {"sim_id": F.col("sim_id"), "time_s": F.col("time_s"), "lat": lat, "lng": lng}
     exprs.update({c: F.col(f"v.{f}") for c, f in FIELDS.items()})
-    return flat.select(*[exprs[c].alias(c) for c in columns])
+    return flat.select(*[exprs.get(c, F.col(c)).alias(c) for c in columns])
+
+
+SAMPLE_STORE = """time_s double, vehicle_id string, eclass string, lat double, lng double, co2 double, co double, hc double,
+nox double, pmx double, fuel double, speed double, source string, sim_id string"""
+
+
+def sample_store(spark: SparkSession, path: str) -> PartStore:
+    """Emission samples by scenario; a file loaded again replaces its samples."""
+    return PartStore(spark, path, SAMPLE_STORE, "sim_id", ["sim_id"])
 
 
 def scenarios_without_samples(steps: DataFrame) -> DataFrame:

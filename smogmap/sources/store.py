@@ -28,9 +28,9 @@ class PartStore:
     ``key`` columns decide the partition (a date its day, a sensor and month
     its month); ``version`` columns tell which rows of a key are newer.  Every
     row names the ``source`` it came from: loading a source again replaces its
-    rows, and other sources' rows of the same version stay.  ``combine`` may
-    reduce the rows of a partition before they are written.  Key, version,
-    source and partition columns are never null.
+    rows, and other sources' rows of the same version stay.  Without a source
+    column all rows stay and ``combine`` reduces old and new ones together.
+    Key, version, source and partition columns are never null.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: str, key: list[str],
@@ -49,14 +49,16 @@ class PartStore:
         newer stay untouched.
         """
         new = new.select(*self.schema.names)
-        loaded = written(new.select(*dict.fromkeys([self.part, *self.key, *self.version, "source"])).distinct())
+        keyed = [*self.key, *self.version]
+        source = ["source"] if "source" in self.schema.names else []
+        loaded = written(new.select(*dict.fromkeys([self.part, *keyed, *source])).distinct())
         first, last = loaded.agg(F.min(self.part), F.max(self.part)).first()
         if first is None:
             return loaded.select(self.part)
         old = self.rows().filter(F.col(self.part).between(first, last))
         old = old.join(loaded.select(self.part).distinct(), self.part, "left_semi")
-        keyed = [*self.key, *self.version]
-        old = old.join(loaded, [*keyed, "source"], "left_anti")
+        if source:
+            old = old.join(loaded, keyed + source, "left_anti")
         rows = old.unionByName(new)
         if self.version:
             known = old.select(*keyed).unionByName(loaded.select(*keyed))
