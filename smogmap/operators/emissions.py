@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmap.functions.caqi import with_caqi
-from smogmap.functions.geo import grid_cell
+from smogmap.functions.geo import grid_cell, lonlat_to_network
 from smogmap.operators.common import join_checked
+from smogmap.sources.emissions import emission_samples
 
 POLLUTANTS = ["co2", "co", "nox", "pmx"]
 GRID_KEYS = ["sim_id", "minute", "lat_cell", "lng_cell"]
@@ -58,6 +59,19 @@ def scenario_box_cells(scenarios: DataFrame, boxes: DataFrame) -> DataFrame:
     return scenarios.select("sim_id", "box_id").join(b, "box_id", "inner")
 
 
+# More than half the diagonal of a 1/1000-degree cell, in metres.
+CELL_REACH = 100.0
+CELL_SUMS = ["sim_id", "time_s", "lat", "lng", "co", "nox", "pmx"]
+
+
+def samples_near_boxes(steps: DataFrame, scenarios: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Samples that can lie in their scenario's box cell, chosen in metres before any is projected."""
+    x, y = lonlat_to_network(F.col("lng_cell") / 1000.0, F.col("lat_cell") / 1000.0)
+    centres = scenario_box_cells(scenarios, boxes).select("sim_id", x.alias("box_x"), y.alias("box_y"))
+    return emission_samples(join_checked(steps, centres, "sim_id"), CELL_SUMS, lambda x, y: (
+        F.abs(x - F.col("box_x")) <= CELL_REACH) & (F.abs(y - F.col("box_y")) <= CELL_REACH))
+
+
 def box_emission_minutes(samples: DataFrame, scenarios: DataFrame, boxes: DataFrame) -> DataFrame:
     """Per-minute co, nox and pmx (already divided by 1000) in each scenario's box cell.
 
@@ -82,10 +96,9 @@ def scenarios_without_box_emissions(minutes: DataFrame, steps: DataFrame) -> Dat
     )
 
 
-def box_caqi_series(samples: DataFrame, scenarios: DataFrame, boxes: DataFrame) -> DataFrame:
+def box_caqi_series(minutes: DataFrame) -> DataFrame:
     """Index series per scenario and minute in the box's cell."""
-    m = box_emission_minutes(samples, scenarios, boxes)
-    return with_caqi(m).select("sim_id", "box_id", "minute", *INDEX_COLUMNS)
+    return with_caqi(minutes).select("sim_id", "box_id", "minute", *INDEX_COLUMNS)
 
 
 def top_caqi_cells(caqi: DataFrame, k: int = 10) -> DataFrame:

@@ -7,17 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogmap.functions.clock import hour_seconds, hour_text_seconds, in_daily_window, ntz_seconds, seconds_of_day
+from smogmap.functions.clock import at_seconds, hour_seconds, hour_text_seconds, in_daily_window, ntz_seconds, seconds_of_day
 from smogmap.operators.air import aligned_readings
 from smogmap.operators.common import join_checked, value_list
 from smogmap.operators.traffic import traffic_counts
-from smogmap.sources.air_feed import METRICS
+from smogmap.session import written
+from smogmap.sources.air_feed import METRICS, points, sensor_features
+from smogmap.sources.passages import classify, to_stored
 from smogmap.sources.weather import WEATHER_COLUMNS
 
 OBS_WEATHER = ["wx_temp", "wx_humidity", "pressure_nn", "wind_speed", "wind_dir"]
 OBS_COLUMNS = ["vehicles", *METRICS, *OBS_WEATHER]
 FEATURE_COLUMNS = ["vehicles", *METRICS, *OBS_WEATHER, "nox", "pmx"]
 FILLED_TARGETS = ["no2", "pm10", "pm25"]
+TABLE_COLUMNS = ["box_id", "ts", *FEATURE_COLUMNS, *(f"filled_{t}" for t in FILLED_TARGETS)]
 
 
 def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataFrame, readings: DataFrame,
@@ -77,18 +80,77 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
     return stacked.groupBy("box_id", "ts").agg(*aggs)
 
 
-def scenario_observations(observations: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Each scenario's observation rows: its box, dates (both included) and hour window."""
-    s = scenarios.select(
-        "sim_id", "box_id", "start_date", "end_date",
+def scenario_days(scenarios: DataFrame) -> DataFrame:
+    """One row per scenario and day of its observed period (both ends included), with its hour window."""
+    day = F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))
+    return scenarios.select(
+        "sim_id", "box_id", F.explode(day).alias("day"),
         hour_text_seconds(F.col("start_hour")).alias("_s0"), hour_text_seconds(F.col("end_hour")).alias("_s1"),
     )
-    o = observations.join(s, "box_id", "inner")
-    d = F.to_date("ts")
-    return o.filter(
-        (d >= F.col("start_date")) & (d <= F.col("end_date"))
-        & in_daily_window(seconds_of_day(F.col("ts")), F.col("_s0"), F.col("_s1"))
-    ).drop("start_date", "end_date", "_s0", "_s1")
+
+
+def in_hours(rows: DataFrame) -> DataFrame:
+    """Rows within their scenario's hour window."""
+    return rows.filter(in_daily_window(seconds_of_day(F.col("ts")), F.col("_s0"), F.col("_s1"))).drop("_s0", "_s1")
+
+
+def scenario_observations(observations: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each scenario's observation rows: its box, dates (both included) and hour window.
+
+    Joined by box and day, so a scenario meets only the hours of its own days.
+    """
+    o = observations.withColumn("day", F.to_date("ts"))
+    return in_hours(o.join(scenario_days(scenarios), ["box_id", "day"])).drop("day")
+
+
+def observations_as_known(boxes: DataFrame, passages: DataFrame, air_feed: DataFrame, weather: DataFrame,
+                          scenarios: DataFrame) -> DataFrame:
+    """Each scenario's observation rows from what had been fetched when it was requested.
+
+    Every scenario sees the newest batch of each day and the newest document
+    of each month up to its own requested_at.  Batches and documents are
+    first reduced to hourly values; scenarios then pick theirs by key.
+    """
+    b = boxes.filter(F.col("air_sensor_id").isNotNull()).select(
+        "box_id", F.col("air_sensor_id").alias("sensor_id"), "station_id")
+    asked = scenarios.select("sim_id", "requested_at")
+    days = written(scenario_days(scenarios).join(b, "box_id"))
+
+    wanted = join_checked(passages.withColumn("day", F.col("date").try_cast("date")), days.select("day").distinct(), "day",
+                          "left_semi")
+    batches = wanted.select("day", "fetched_at").distinct()
+    seen = days.join(asked, "sim_id").join(batches, "day").filter(F.col("fetched_at") <= F.col("requested_at"))
+    seen = seen.groupBy("sim_id", "box_id", "day").agg(F.max("fetched_at").alias("fetched_at"))
+    hours = to_stored(classify(wanted.drop("day"))).groupBy(
+        "box_id", F.col("measure_date").alias("day"), "fetched_at", F.floor(F.col("tod_s") / 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("vehicles"))
+    counted = join_checked(hours, seen, ["box_id", "day", "fetched_at"]).select("sim_id", "day", "hour", "vehicles")
+    zeros = seen.select("sim_id", "day", F.explode(F.sequence(*(F.lit(h).cast("long") for h in (0, 23)))).alias("hour"),
+                        F.lit(0).cast("long").alias("vehicles"))
+    traffic = counted.unionByName(zeros).select("sim_id", at_seconds(F.col("day"), F.col("hour") * 3600).alias("ts"), "vehicles")
+
+    documents = sensor_features(air_feed)
+    views = asked.join(days.select("sim_id", "sensor_id").distinct(), "sim_id")
+    newest = (join_checked(documents.select("sensor_id", "doc_month", "fetched_at", "doc_id"), views, "sensor_id")
+              .filter(F.col("fetched_at") <= F.col("requested_at"))
+              .groupBy("sim_id", "sensor_id", "doc_month").agg(F.max(F.struct("fetched_at", "doc_id")).alias("_doc"))
+              .select("sim_id", "sensor_id", F.col("_doc.doc_id").alias("doc_id")))
+    readings = points(documents).filter(F.col("ts").isNotNull()).groupBy("sensor_id", "doc_id", "ts").pivot(
+        "metric", METRICS).agg(F.max("value")).withColumn("day", F.to_date("ts"))
+    air = (readings.join(newest.join(days.select("sim_id", "day"), "sim_id"), ["sensor_id", "doc_id", "day"])
+           .groupBy("sim_id", "ts").agg(*[F.max(m).alias(m) for m in METRICS]).na.drop(subset=METRICS))
+
+    wx = join_checked(weather.withColumn("day", F.to_date("ts")), days.select("sim_id", "station_id", "day"), ["station_id", "day"])
+
+    def pad(df):
+        return df.select("sim_id", "ts", *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast("long" if c == "vehicles" else "double").alias(c)
+            for c in OBS_COLUMNS])
+
+    rows = pad(traffic).unionByName(pad(air)).unionByName(pad(wx)).groupBy("sim_id", "ts").agg(
+        F.sum("vehicles").alias("vehicles"), *[F.max(c).alias(c) for c in OBS_COLUMNS[1:]])
+    return in_hours(rows.withColumn("day", F.to_date("ts")).join(
+        days.select("sim_id", "box_id", "day", "_s0", "_s1"), ["sim_id", "day"])).drop("day")
 
 
 def oversample_hourly(minutes: DataFrame, scenario_obs: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def _readings(t: Tables) -> DataFrame:
     return air_src.readings(t.air_feed)
 
 
-def _weather(t: Tables) -> DataFrame:
+def weather(t: Tables) -> DataFrame:
+    """Hourly weather of every station."""
     return wx_src.weather_table(t.wx_temperature, t.wx_pressure, t.wx_wind)
 
 
@@ -55,6 +56,11 @@ GRID_INPUT = ["sim_id", "time_s", "lat", "lng", "co2", "co", "nox", "pmx", "fuel
 CELL_INPUT = ["sim_id", "lat", "lng"]
 
 
+def box_minutes(t: Tables) -> DataFrame:
+    """Emissions per minute in each scenario's box cell."""
+    return em.box_emission_minutes(em.samples_near_boxes(t.emission_steps, t.scenarios, t.boxes), t.scenarios, t.boxes)
+
+
 def _demand(t: Tables) -> DataFrame:
     return tr.estimate_demand(t.scenarios, _stored(t))
 
@@ -155,12 +161,12 @@ def lag_pairs(spark: SparkSession, tables_dir: str, look_back: int = 1) -> DataF
 def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join the three station products into the weather table, written and returned."""
     path = dataset_dir(spark, tables_dir, "weather")
-    wx_src.write_weather(_weather(Tables(spark, tables_dir)), path)
+    wx_src.write_weather(weather(Tables(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 
 def _observations(t: Tables, **kw) -> DataFrame:
-    return feat.hourly_observations(t.boxes, t.passages, _stored(t), _readings(t), _weather(t), **kw)
+    return feat.hourly_observations(t.boxes, t.passages, _stored(t), _readings(t), weather(t), **kw)
 
 
 def hourly_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,19 +196,16 @@ def caqi_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def box_emission_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return em.box_emission_minutes(_samples(t, GRID_INPUT), t.scenarios, t.boxes)
+    return box_minutes(Tables(spark, tables_dir))
 
 
 def box_emission_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return em.scenarios_without_box_emissions(em.box_emission_minutes(_samples(t, GRID_INPUT), t.scenarios, t.boxes),
-                                              t.emission_steps)
+    return em.scenarios_without_box_emissions(box_minutes(t), t.emission_steps)
 
 
 def box_caqi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return em.box_caqi_series(_samples(t, GRID_INPUT), t.scenarios, t.boxes)
+    return em.box_caqi_series(box_minutes(Tables(spark, tables_dir)))
 
 
 def top_caqi_cells(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -381,11 +384,7 @@ def store_summary(t: Tables, stores: ScenarioStores) -> DataFrame:
     simulated = sc.simulated(t.emission_steps).withColumn("simulated", F.lit(True))
     out = t.scenarios.select("sim_id").join(simulated, "sim_id", "left")
     for s, name in (("grid", "grid_rows"), ("density", "density_rows")):
-        rows = stores.read(s)
-        if rows is None:
-            out = out.withColumn(name, F.lit(0).cast("long"))
-            continue
-        counts = rows.groupBy("sim_id").agg(F.count(F.lit(1)).alias(name))
+        counts = stores.read(s).groupBy("sim_id").agg(F.count(F.lit(1)).alias(name))
         out = out.join(counts, "sim_id", "left")
     return out.select(
         "sim_id", F.coalesce("simulated", F.lit(False)).alias("simulated"),
@@ -400,42 +399,13 @@ def purge_scenarios(spark: SparkSession, tables_dir: str, sim_ids: list | None =
     Without an explicit list every requested scenario is purged: the stores
     are filled first and then reset, so the report shows what each held.
     """
-    t = Tables(spark, tables_dir)
     stores = _stores(spark, tables_dir)
-    if sim_ids is None:
-        fill_scenario_stores(t, stores)
-        feature_table(spark, tables_dir)
-        sim_ids = sorted(r[0] for r in t.scenarios.select("sim_id").collect())
-    return purge(spark, stores, sim_ids)
-
-
-def purge(spark: SparkSession, stores: ScenarioStores, sim_ids: list) -> DataFrame:
-    listed = spark.createDataFrame([(s,) for s in sim_ids], "sim_id string")
-    created = now()
-    parts = []
-    for s in ("grid", "density", "caqi", "features"):
-        rows = stores.read(s)
-        if rows is None:
-            counts = listed.select("sim_id", F.lit(0).cast("long").alias("rows_removed"))
-        else:
-            c = join_checked(rows, listed, "sim_id", "left_semi").groupBy("sim_id").agg(
-                F.count(F.lit(1)).alias("rows_removed")
-            )
-            counts = listed.join(c, "sim_id", "left").select(
-                "sim_id", F.coalesce("rows_removed", F.lit(0)).cast("long").alias("rows_removed")
-            )
-        parts.append(_materialize(spark, counts.withColumn("store", F.lit(s))))
-        stores.commit(s, listed, created, action="purge")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("sim_id", "store", "rows_removed")
-
-
-def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Freeze a small result before the stores it was computed from change."""
-    rows = df.collect()
-    return spark.createDataFrame(rows, df.schema)
+    if sim_ids is not None:
+        return stores.purge(spark.createDataFrame([(s,) for s in sim_ids], "sim_id string"), now())
+    t = Tables(spark, tables_dir)
+    fill_scenario_stores(t, stores)
+    feature_table(spark, tables_dir)
+    return stores.purge(t.scenarios, now())
 
 
 # ---------------------------------------------------------------- features and models
@@ -449,10 +419,9 @@ def _feature_inputs(t: Tables):
     bounds = t.scenarios.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     boxes = t.boxes.join(t.scenarios.select("box_id").distinct(), "box_id", "left_semi")
     obs_all = feat.hourly_observations(boxes, t.passages, pas.stored_passages(t.passages, bounds.lo, bounds.hi),
-                                       _readings(t), _weather(t), start_date=bounds.lo, end_date=bounds.hi)
+                                       _readings(t), weather(t), start_date=bounds.lo, end_date=bounds.hi)
     obs = feat.scenario_observations(obs_all, t.scenarios)
-    minutes = em.box_emission_minutes(_samples(t, GRID_INPUT), t.scenarios, t.boxes)
-    return obs, minutes
+    return obs, box_minutes(t)
 
 
 def oversample_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,17 +443,14 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     if todo.limit(1).count() > 0:
         created = now()
         scen = t.scenarios.join(todo, "sim_id", "left_semi")
-        t2 = _ScenarioSubset(t, scen)
+        t2 = ScenarioSubset(t, scen)
         stores.write("features", compute_features(t2), created)
         stores.commit("features", todo, created)
     todo.unpersist()
-    rows = stores.read("features")
-    cols = ["sim_id", "box_id", "ts", *feat.FEATURE_COLUMNS, *[f"filled_{x}" for x in feat.FILLED_TARGETS]]
-    simulated = t.scenarios.select("sim_id")
-    return rows.join(simulated, "sim_id", "left_semi").select(*cols)
+    return stores.read("features").join(t.scenarios, "sim_id", "left_semi").select("sim_id", *feat.TABLE_COLUMNS)
 
 
-class _ScenarioSubset(Tables):
+class ScenarioSubset(Tables):
     """Tables with the scenarios restricted to a subset."""
 
     def __init__(self, base: Tables, scenarios: DataFrame):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmap.functions.geo import network_to_lonlat
@@ -21,13 +23,15 @@ FIELDS = {
 }
 
 
-def emission_samples(steps: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def emission_samples(steps: DataFrame, columns: list[str] | None = None,
+                     where: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """One row per vehicle and simulated second, with latitude and longitude.
 
     Only the vehicle fields behind the requested ``columns`` are read: each
     is taken from the array as its own array and the arrays are zipped before
     the explode, which lets the Parquet scan skip every other nested field.
-    Null or empty arrays give no rows.  Coordinates are projected back from
+    Null or empty arrays give no rows.  ``where`` keeps samples by their raw
+    metres (x, y), before any other work is done on them.  Coordinates are projected back from
     the network frame with column arithmetic.
     """
     columns = list(columns or SAMPLE_COLUMNS)
@@ -35,6 +39,8 @@ def emission_samples(steps: DataFrame, columns: list[str] | None = None) -> Data
     if "lat" in columns or "lng" in columns:
         fields += ["x", "y"]
     zipped = F.arrays_zip(*[F.col(f"vehicle.{f}").alias(f) for f in fields])
+    if where:
+        zipped = F.filter(zipped, lambda v: where(v["x"], v["y"]))
     source = [c for c in columns if c == "source"]
     flat = steps.select("sim_id", *source, F.col("time").alias("time_s"), F.explode(zipped).alias("v"))
     lng, lat = network_to_lonlat(F.col("v.x"), F.col("v.y"))
