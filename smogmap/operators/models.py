@@ -18,16 +18,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogmap.operators.features import scenario_targets, target_value
+from smogmap.operators.features import scenario_targets, target_column, target_value
 
-# Request feature names that differ from the feature-table columns.
-FEATURE_ALIASES = {"wind_speed": "wind_speed", "wind_dir": "wind_dir", "pressure_nn": "pressure_nn"}
 KNOWN_FEATURES = ["temp", "hum", "no2", "pm25", "pm10", "o3", "wx_temp", "wx_humidity",
                   "pressure_nn", "wind_speed", "wind_dir", "vehicles", "nox", "pmx"]
 SUPPORTED_MODELS = ("lin-reg", "mlp", "lstm")
 SINGULAR_RCOND = 1e-12
 
 
+def input_names(keys: F.Column) -> F.Column:
+    """Feature-table columns of requested input keys, whatever their case; 'pm2.5' is pm25.
+
+    A key that names no feature is an error, so that no model is fitted on
+    less than was asked for.
+    """
+    def name(key):
+        column = target_column(F.lower(key))
+        return F.when(column.isin(KNOWN_FEATURES), column).otherwise(
+            F.raise_error(F.concat(F.lit("unknown input key: "), F.coalesce(key, F.lit("null")))))
+
+    return F.transform(keys, name)
+
+
 def _feature_value(name: F.Column) -> F.Column:
     expr = None
     for c in KNOWN_FEATURES:
@@ -44,10 +56,7 @@ def model_rows(features: DataFrame, cut: DataFrame, scenarios: DataFrame, model:
     t = scenario_targets(scenarios, [model]).join(
         scenarios.select("sim_id", "input_keys"), "sim_id", "inner"
     )
-    names = F.filter(
-        F.transform("input_keys", lambda k: F.lower(k)),
-        lambda k: k.isin(KNOWN_FEATURES),
-    )
+    names = input_names(F.col("input_keys"))
     emis = F.when(F.col("target") == "no2", F.lit("nox")).otherwise(F.lit("pmx"))
     t = t.select("sim_id", "target", F.concat(names, F.array(F.lit("vehicles"), emis)).alias("_names"))
     f = features.join(cut.select("sim_id", "cut"), "sim_id", "inner").join(t, "sim_id", "inner")
@@ -61,6 +70,26 @@ def model_rows(features: DataFrame, cut: DataFrame, scenarios: DataFrame, model:
     )
 
 
+def least_squares(c: np.ndarray, cy: np.ndarray) -> np.ndarray:
+    """Minimum-norm coefficients from the features' covariances and those with the target.
+
+    Collinearity is judged on scaled features, so a feature of small spread
+    counts like any other.
+    """
+    spread = np.sqrt(np.diag(c))
+    spread[spread == 0] = 1.0
+    size, directions = np.linalg.eigh(c / np.outer(spread, spread))
+    free = size <= SINGULAR_RCOND * max(size.max(initial=0), 1.0)
+    known = directions[:, ~free]
+    beta = known @ ((known.T @ (cy / spread)) / size[~free]) / spread
+    if free.any():
+        # Moves along these directions change no fitted value; the shortest solution has no part in them.
+        idle = directions[:, free] / spread[:, None]
+        idle = np.linalg.qr(idle / np.linalg.norm(idle, axis=0))[0]
+        beta -= idle @ (idle.T @ beta)
+    return beta
+
+
 def _solve(stats: pd.DataFrame, p_max: int) -> pd.DataFrame:
     out = []
     for _, r in stats.iterrows():
@@ -72,7 +101,7 @@ def _solve(stats: pd.DataFrame, p_max: int) -> pd.DataFrame:
                 c[i, j] = c[j, i] = 0.0 if v is None or np.isnan(v) else v
         cy = np.array([0.0 if np.isnan(r[f"cy_{i}"]) else r[f"cy_{i}"] for i in range(p)])
         means = np.array([r[f"m_{i}"] for i in range(p)])
-        beta = np.linalg.pinv(c, rcond=SINGULAR_RCOND, hermitian=True) @ cy if p else np.zeros(0)
+        beta = least_squares(c, cy)
         out.append((r["sim_id"], r["target"], float(r["my"] - beta @ means), [float(b) for b in beta]))
     return pd.DataFrame(out, columns=["sim_id", "target", "intercept", "beta"])
 
@@ -185,7 +214,7 @@ def _mlp_group(pdf: pd.DataFrame) -> pd.DataFrame:
     test = pdf[~train]
     return pd.DataFrame({
         "sim_id": test["sim_id"].to_numpy(), "target": test["target"].to_numpy(), "ts": test["ts"].to_numpy(),
-        "observed": test["y"].to_numpy(float), "predicted": np.nan_to_num(pred), "simulated": test["simulated"].to_numpy(float),
+        "observed": test["y"].to_numpy(float), "predicted": pred, "simulated": test["simulated"].to_numpy(float),
     })
 
 
@@ -290,7 +319,7 @@ def _sequence_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pred = p * span + lo if span != 0 else np.full(len(xi), lo)
         frames.append(pd.DataFrame({
             "sim_id": pdf["sim_id"].iat[0], "target": pdf["target"].iat[0], "ts": pdf["ts"].to_numpy()[yi],
-            "part": part, "observed": vals[yi], "predicted": np.nan_to_num(pred),
+            "part": part, "observed": vals[yi], "predicted": pred,
         }))
     return pd.concat(frames) if frames else pd.DataFrame(columns=[f.name for f in SEQ_SCHEMA.fields])
 

@@ -95,6 +95,15 @@ SCENARIOS = _s(
     ("input_keys", ArrayType(StringType())),
 )
 
+PREDICTION_REQUESTS = _s(
+    ("request_id", LongType()),
+    ("sim_id", StringType()),
+    ("model", StringType()),
+    ("output_keys", ArrayType(StringType())),
+    ("input_keys", ArrayType(StringType())),
+    ("requested_at", TimestampNTZType()),
+)
+
 VEHICLE_SAMPLE = _s(
     ("id", StringType()),
     ("eclass", StringType()),
@@ -153,6 +162,7 @@ TABLES = {
     "wx_wind": WX_WIND,
     "boxes": BOXES,
     "scenarios": SCENARIOS,
+    "prediction_requests": PREDICTION_REQUESTS,
     "emission_steps": EMISSION_STEPS,
     "routes": ROUTES,
     "detector_log": DETECTOR_LOG,
