@@ -60,6 +60,26 @@ def pick_cumulative(choices: Column, u: Column) -> Column:
     )
 
 
+def running_totals(df: DataFrame, keys: list[str], order: list[str], value: Column, out: str) -> DataFrame:
+    """Running sum of positive values in each key's order, without one task per key.
+
+    Adds ``out``, the sum up to and including the row, and the key's sum and
+    row count as ``out_total`` and ``out_rows``.  Rows are dealt out in ranges
+    of key and order; each range is summed on its own and starts from the sum
+    of those before it.  The last row's ``out`` is exactly ``out_total``.
+    """
+    parts = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = written(parts.withColumn(out, F.sum(value).over(inside)))
+    sums = parts.groupBy(*keys, "_part").agg(F.max(out).alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+    whole = Window.partitionBy(*keys)
+    starts = starts.select(*keys, "_part", "_before", F.max(F.col("_sum") + F.col("_before")).over(whole).alias(f"{out}_total"),
+                           F.sum("_rows").over(whole).alias(f"{out}_rows"))
+    return join_checked(parts, starts, [*keys, "_part"]).withColumn(out, F.col(out) + F.col("_before")).drop("_part", "_before")
+
+
 def weighted_pick(draws: DataFrame, keys: list[str], u_col: str, choices: DataFrame,
                   value_col: str, weight_col: str, out_col: str) -> DataFrame:
     """Pick one choice per draw row with probability proportional to its weight.
@@ -71,15 +91,9 @@ def weighted_pick(draws: DataFrame, keys: list[str], u_col: str, choices: DataFr
     key holds, and no key's choices are gathered in one place.
     """
     w = choices.filter(F.col(weight_col) > 0)
-    win = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    cum = (
-        w.withColumn("_hi_abs", F.sum(weight_col).over(win))
-        .withColumn("_total", F.max("_hi_abs").over(whole))
-        .withColumn("_nb", F.count(F.lit(1)).over(whole))
-        .withColumn("_lo", (F.col("_hi_abs") - F.col(weight_col)) / F.col("_total"))
-        .withColumn("_hi", F.col("_hi_abs") / F.col("_total"))
-    )
+    cum = running_totals(w, keys, [value_col], F.col(weight_col), "_sum").select(
+        *keys, value_col, ((F.col("_sum") - F.col(weight_col)) / F.col("_sum_total")).alias("_lo"),
+        (F.col("_sum") / F.col("_sum_total")).alias("_hi"), F.col("_sum_rows").alias("_nb"))
     buckets = F.sequence(
         F.floor(F.col("_lo") * F.col("_nb")).cast("long"),
         F.least(F.ceil(F.col("_hi") * F.col("_nb")).cast("long") - 1, F.col("_nb") - 1),

@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogmap.functions.clock import hour_text_seconds
+from smogmap.functions.clock import hour_text_seconds, seconds_of_day
 from smogmap.functions.draws import uniform01
 from smogmap.operators.common import (
     cumulative_choices,
     join_checked,
     pick_cumulative,
+    running_totals,
     spread_index,
     weighted_pick,
 )
+from smogmap.session import written
 
 BUCKET_S = 600
 
@@ -127,6 +129,39 @@ def calibration(shortfall: DataFrame) -> DataFrame:
     )
 
 
+def hourly_comparison(scenarios: DataFrame, stored: DataFrame, days: DataFrame, steps: DataFrame,
+                      detector_log: DataFrame) -> DataFrame:
+    """Simulated and measured vehicles per simulated scenario, observed day and simulated hour.
+
+    ``days`` are the dates with any passage.  Hour h covers the seconds from
+    3600 h after the scenario's start hour; the last one ends with the
+    simulation, on both sides.
+    """
+    length = F.col("timesteps").cast("long")
+    s = written(scenarios.join(simulated(steps), "sim_id", "left_semi").filter(length > 0).select(
+        "sim_id", "box_id", length.alias("length"), hour_text_seconds(F.col("start_hour")).cast("long").alias("start"),
+        F.explode(F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))).alias("day")))
+    s = join_checked(s, days, "day", "left_semi")
+    counted = join_checked(detector_log, s.select("sim_id", "length").distinct(), "sim_id").filter(
+        (F.col("time") >= 0) & (F.col("time") < F.col("length")))
+    detected = counted.groupBy("sim_id", F.floor(F.col("time") / 3600).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("simulated"))
+
+    # A run may reach into later days; each of its days meets the passages of every date it covers.
+    dates = F.sequence(F.lit(0), F.floor((F.col("start") + F.col("length") - 1) / 86400).cast("int"))
+    covered = s.select("*", F.explode(dates).alias("later")).withColumn("measure_date", F.date_add("day", F.col("later")))
+    per_second = join_checked(stored, covered.select("box_id", "measure_date").distinct(), ["box_id", "measure_date"], "left_semi") \
+        .groupBy("box_id", "measure_date", seconds_of_day(F.col("ts")).cast("long").alias("second")).agg(F.count(F.lit(1)).alias("n"))
+    since = F.col("second") + F.col("later").cast("long") * 86400 - F.col("start")
+    measured = per_second.join(covered, ["box_id", "measure_date"]).filter((since >= 0) & (since < F.col("length"))).groupBy(
+        "sim_id", "day", F.floor(since / 3600).cast("int").alias("hour")).agg(F.sum("n").alias("measured"))
+
+    hours = s.select("sim_id", "day", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("length") / 3600) - 1).cast("int"))).alias("hour"))
+    a, b = (F.coalesce(c, F.lit(0)).cast("long") for c in ("simulated", "measured"))
+    return hours.join(detected, ["sim_id", "hour"], "left").join(measured, ["sim_id", "day", "hour"], "left").select(
+        "sim_id", "day", "hour", a.alias("simulated"), b.alias("measured"), (a - b).alias("difference"))
+
+
 def class_choices(scenarios: DataFrame) -> DataFrame:
     """(sim_id, _classes): each scenario's emission classes on cumulative shares."""
     return scenarios.select("sim_id", cumulative_choices(F.map_entries("vehicle_distribution")).alias("_classes"))
@@ -220,8 +255,7 @@ def retime_departures(through_box: DataFrame, routes: DataFrame, shortfall: Data
     """
     v = through_box.select("sim_id", "vehicle_id").join(routes.select("sim_id", "vehicle_id", "depart"),
                                                          ["sim_id", "vehicle_id"], "inner")
-    w = Window.partitionBy("sim_id").orderBy("depart", "vehicle_id")
-    v = v.withColumn("_r", (F.row_number().over(w) - 1).cast("long"))
+    v = running_totals(v, ["sim_id"], ["depart", "vehicle_id"], F.lit(1).cast("long"), "_r").withColumn("_r", F.col("_r") - 1)
     wc = Window.partitionBy("sim_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = shortfall.select("sim_id", "bucket", F.sum("measured").over(wc).alias("hi"))
     lists = cum.groupBy("sim_id").agg(F.array_sort(F.collect_list(F.struct("hi", "bucket"))).alias("_cum"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmap.functions.clock import (
@@ -50,33 +50,37 @@ def traffic_counts(stored: DataFrame, freq: str = "10 minutes", start_date=None,
     return counts.select("box_id", at_seconds(F.col("measure_date"), F.col("_b")).alias("ts"), "vehicles")
 
 
-def traffic_matrix(counts: DataFrame, box_ids: list | Column | None = None, buckets: DataFrame | None = None) -> DataFrame:
+BOX_LISTS = 64
+
+
+def traffic_matrix(counts: DataFrame, boxes: DataFrame | list | None = None, buckets: DataFrame | None = None) -> DataFrame:
     """Counts of a set of boxes side by side per bucket, 0 where a box saw nothing.
 
-    Long form (ts, box_id, vehicles).  A bucket is present when any listed box
-    has a passage in it.  Each present bucket is expanded to the listed boxes
-    and merged with the counts by one aggregation instead of an outer join.
+    Long form (ts, box_id, vehicles) for the given boxes, or all with a count.
+    A bucket is present when any of them has a passage in it.  The boxes are
+    spread over ``BOX_LISTS`` lists, which every present bucket joins and
+    unfolds; one aggregation then merges the counts.
     """
-    if box_ids is None:
-        box_ids = value_list(counts, "box_id")
-    elif not isinstance(box_ids, Column):
-        box_ids = F.lit(list(box_ids)).cast("array<long>")
-    listed = counts.withColumn("_boxes", box_ids).filter(F.array_contains("_boxes", F.col("box_id"))).drop("_boxes")
+    counts = written(counts.select("ts", "box_id", "vehicles"))
+    if isinstance(boxes, list):
+        boxes = counts.sparkSession.createDataFrame([(b,) for b in boxes], "box_id long")
+    if boxes is None:
+        boxes = counts.select("box_id").distinct()
+    else:
+        boxes = boxes.select("box_id").distinct()
+        counts = join_checked(counts, boxes, "box_id", "left_semi")
     if buckets is None:
-        buckets = listed.select("ts").distinct()
-    zeros = buckets.withColumn("_boxes", box_ids).select(
-        "ts", F.explode("_boxes").alias("box_id"),
-        F.lit(0).cast("long").alias("vehicles"),
-    )
-    return (
-        zeros.unionByName(listed.select("ts", "box_id", "vehicles"))
-        .groupBy("ts", "box_id")
-        .agg(F.sum("vehicles").alias("vehicles"))
-    )
+        buckets = counts.select("ts").distinct()
+    lists = boxes.groupBy(F.pmod(F.xxhash64("box_id"), F.lit(BOX_LISTS)).alias("list")).agg(
+        F.collect_list("box_id").alias("boxes"))
+    every = F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, BOX_LISTS - 1))))
+    zeros = join_checked(buckets.select("ts", every.alias("list")), lists, "list").select(
+        "ts", F.explode("boxes").alias("box_id"), F.lit(0).cast("long").alias("vehicles"))
+    return zeros.unionByName(counts).groupBy("ts", "box_id").agg(F.sum("vehicles").alias("vehicles"))
 
 
 def current_traffic(stored: DataFrame, as_of, start_hour: str = "0:00", end_hour: str = "23:00",
-                    box_ids: list | None = None) -> DataFrame:
+                    boxes: DataFrame | None = None) -> DataFrame:
     """Hourly counts of a chosen day in a time-of-day window, with one fallback.
 
     The day is ``as_of`` when it has at least three distinct hourly buckets
@@ -96,7 +100,7 @@ def current_traffic(stored: DataFrame, as_of, start_hour: str = "0:00", end_hour
     )
     day = as_of if (probe["n"] or 0) >= 3 and (probe["w"] or 0) == 1 else prev
     on_day = counts.filter(day_of == F.lit(day))
-    boxes = value_list(on_day, "box_id") if box_ids is None else box_ids
+    boxes = on_day if boxes is None else boxes
     windowed = on_day.filter(in_win).select("ts", "box_id", "vehicles")
     buckets = windowed.select("ts").distinct()
     return traffic_matrix(windowed, boxes, buckets).withColumn("day_used", F.lit(day))
@@ -191,6 +195,26 @@ def estimate_demand(scenarios: DataFrame, stored: DataFrame, default_vehicles: i
     )
 
 
+def estimate_map_demand(scenarios: DataFrame, stored: DataFrame, share: float = 1.25, default_vehicles: int = 400) -> DataFrame:
+    """Vehicles per scenario on the whole map: the request's number, else 1.25 times all boxes' counts.
+
+    The counts are those of the end date's 10-minute buckets that start in the
+    scenario's hours.  They are summed over the boxes before they meet the
+    scenarios, so both sides are small.
+    """
+    s = scenarios.select(
+        "sim_id", "vehicle_number", F.col("end_date").alias("measure_date"),
+        hour_text_seconds(F.col("start_hour")).alias("_s0"), hour_text_seconds(F.col("end_hour")).alias("_s1"))
+    second = seconds_of_day(F.col("ts"))
+    rows = join_checked(stored, s.select("measure_date").distinct(), "measure_date", "left_semi")
+    counts = rows.groupBy("measure_date", (second - second % 600).alias("_start")).agg(F.count(F.lit(1)).alias("n"))
+    found = s.join(counts, "measure_date").filter(F.col("_start").between(F.col("_s0"), F.col("_s1"))).groupBy("sim_id").agg(
+        F.sum("n").alias("n"))
+    estimate = F.coalesce(F.rint(F.col("n") * share).cast("long"), F.lit(default_vehicles).cast("long"))
+    return s.join(found, "sim_id", "left").select(
+        "sim_id", estimate.alias("estimate"), F.coalesce("vehicle_number", estimate).alias("vehicles"))
+
+
 def keyed_json(counts: DataFrame) -> DataFrame:
     """One JSON document per box: {"yyyy-MM-dd HH:mm": {"vehicles": n}, ...}.
 

@@ -61,8 +61,14 @@ def box_minutes(t: Tables) -> DataFrame:
     return em.box_emission_minutes(em.samples_near_boxes(t.emission_steps, t.scenarios, t.boxes), t.scenarios, t.boxes)
 
 
+def _stored_for(t: Tables, first: str = "end_date", later_days: int = 0) -> DataFrame:
+    """Stored passages from the scenarios' first to their last end date; other days are not read."""
+    lo, hi = t.scenarios.agg(F.min(first), F.max(F.date_add("end_date", later_days))).first()
+    return pas.stored_passages(t.passages, lo, hi)
+
+
 def _demand(t: Tables) -> DataFrame:
-    return tr.estimate_demand(t.scenarios, _stored(t))
+    return tr.estimate_demand(t.scenarios, _stored_for(t))
 
 
 # ---------------------------------------------------------------- passages
@@ -91,7 +97,8 @@ def current_traffic(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     t = Tables(spark, tables_dir)
     if as_of is None:
         as_of = t.passages.agg(F.max(F.col("date").try_cast("date"))).collect()[0][0]
-    return tr.current_traffic(_stored(t), as_of)
+    as_of = dt.date.fromisoformat(str(as_of))
+    return tr.current_traffic(pas.stored_passages(t.passages, as_of - dt.timedelta(days=1), as_of), as_of)
 
 
 def missing_traffic_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +114,11 @@ def estimate_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _demand(Tables(spark, tables_dir))
 
 
+def estimate_map_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tr.estimate_map_demand(t.scenarios, _stored_for(t))
+
+
 def export_keyed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts per box as one JSON document per box, written and returned."""
     docs = tr.keyed_json(tr.traffic_counts(_stored(Tables(spark, tables_dir)), "1 hour"))
@@ -296,7 +308,7 @@ def detected_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _shortfall(t: Tables) -> DataFrame:
-    return sc.count_shortfall(t.scenarios, _stored(t), t.emission_steps, t.detector_log)
+    return sc.count_shortfall(t.scenarios, _stored_for(t), t.emission_steps, t.detector_log)
 
 
 def count_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,6 +319,15 @@ def simulation_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.calibration(_shortfall(Tables(spark, tables_dir)))
 
 
+def scenario_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Simulated against measured vehicles for every hour of a scenario on each observed day."""
+    t = Tables(spark, tables_dir)
+    days = t.passages.select(F.col("date").try_cast("date").alias("day")).distinct()
+    longest = t.scenarios.agg(F.max("timesteps")).first()[0] or 0
+    stored = _stored_for(t, "start_date", 1 + longest // 86400)
+    return sc.hourly_comparison(t.scenarios, stored, days, t.emission_steps, t.detector_log)
+
+
 def assign_emission_class(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     t = Tables(spark, tables_dir)
     return sc.assign_emission_class(t.routes, t.scenarios, seed)
@@ -502,18 +523,24 @@ def sequence_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test errors of every requested prediction, stored together with the scenarios' traffic density."""
     t = Tables(spark, tables_dir)
     f = feature_table(spark, tables_dir)
     cut = feat.train_test_cut(f, t.scenarios)
-    return models.prediction_report(
+    report = written(models.prediction_report(
         t.scenarios, f,
         models.linear_prediction(f, cut, t.scenarios),
         models.mlp_prediction(f, cut, t.scenarios),
         models.sequence_forecast(models.sequence_fits(f, t.scenarios)),
-    )
+    ))
+    folder = dataset_dir(spark, tables_dir, "prediction_report")
+    report.write.mode("overwrite").parquet(f"{folder}/report")
+    report_density(spark, tables_dir).write.mode("overwrite").parquet(f"{folder}/density")
+    return report
 
 
 def report_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The traffic-density map attached to each reported scenario."""
+    """The traffic-density map that goes with each reported scenario; rejected ones have none."""
     t = Tables(spark, tables_dir)
-    return em.traffic_density(_samples(t, CELL_INPUT)).join(t.scenarios.select("sim_id"), "sim_id", "left_semi")
+    reported = t.scenarios.filter(F.col("model").isin(list(models.SUPPORTED_MODELS)))
+    return em.traffic_density(_samples(t, CELL_INPUT)).join(reported, "sim_id", "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from smogmap.operators import network as net
 from smogmap.operators import scenario as sc
+from smogmap.operators.common import running_totals
 from smogmap.schemas import PASSAGES, SCENARIOS
 from smogmap.sources import passages as pas
 from smogmap.sources.tables import Tables
@@ -140,3 +141,27 @@ def test_spread_index_numbers_each_key_without_gaps(spark):
         n = len(grp)
         assert sorted(grp._idx) == list(range(n))
         assert set(grp._n) == {n}
+
+
+def test_running_totals_equal_sums_in_order(spark):
+    rows = [(k, i, 0.1 * (i % 7 + 1)) for k, n in (("a", 500), ("b", 1), ("c", 30)) for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, i long, v double").repartition(7)
+    got = {(r.k, r.i): r for r in running_totals(df, ["k"], ["i"], F.col("v"), "s").collect()}
+    for k, i, _ in rows:
+        assert got[k, i].s == pytest.approx(sum(v for a, j, v in rows if a == k and j <= i))
+        assert got[k, i].s_rows == sum(a == k for a, _, _ in rows)
+    assert all(got[k, n].s == got[k, n].s_total for k, n in (("a", 499), ("b", 0), ("c", 29)))
+
+
+def test_comparison_reaches_past_midnight_and_ends_with_the_run(spark):
+    at = dt.datetime
+    # Made-up run of 90 minutes from 23:00 on each of two observed days.
+    scenario = spark.createDataFrame([("s", 1, 5400, "23:00", dt.date(2025, 9, 1), dt.date(2025, 9, 2))],
+                                     "sim_id string, box_id long, timesteps int, start_hour string, start_date date, end_date date")
+    passages = [(1, at(2025, 9, 1, 23, 30)), (1, at(2025, 9, 2, 0, 29, 59)), (1, at(2025, 9, 2, 0, 30)), (2, at(2025, 9, 1, 23, 30))]
+    stored = spark.createDataFrame(passages, "box_id long, ts timestamp_ntz").withColumn("measure_date", F.to_date("ts"))
+    log = spark.createDataFrame([("s", 10.0), ("s", 3600.0), ("s", 5400.0)], "sim_id string, time double")
+    found = sc.hourly_comparison(scenario, stored, stored.select(F.col("measure_date").alias("day")).distinct(),
+                                 spark.createDataFrame([("s",)], "sim_id string"), log)
+    assert sorted((r.day.day, r.hour, r.simulated, r.measured, r.difference) for r in found.collect()) == [
+        (1, 0, 1, 1, 0), (1, 1, 1, 1, 0), (2, 0, 1, 0, 1), (2, 1, 1, 0, 1)]
