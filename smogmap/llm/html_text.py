@@ -15,6 +15,8 @@ from smogmap.llm.common import whole_text
 
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Void elements within a line of text; only a line break parts words.
+WITHIN_LINE = VOID - {"hr"}
 UNSEEN = set("script style noscript template iframe object svg canvas head title button select textarea option".split())
 HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 CONTENT = {"article", "main"}
@@ -30,7 +32,7 @@ class Block:
     parent: int
     zone: str
     linked: float
-    suspects: tuple[int, ...] = ()
+    suspect: int = 0
     doubt: float = 0.0
 
 
@@ -39,7 +41,8 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, str, tuple[int, ...]]] = [("", 0, "", ())]
+        self.open: list[tuple[str, int, str, int]] = [("", 0, "", 0)]
+        self.suspects: dict[int, int] = {}
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.link_chars = 0
@@ -48,8 +51,8 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, parent, zone, suspects = next(e for e in reversed(self.open) if e[0] not in INLINE)
-            self.blocks.append(Block(text, parent, zone, min(1.0, self.link_chars / len(text)), suspects))
+            _, parent, zone, suspect = next(e for e in reversed(self.open) if e[0] not in INLINE)
+            self.blocks.append(Block(text, parent, zone, min(1.0, self.link_chars / len(text)), suspect))
         self.parts, self.link_chars = [], 0
 
     def end_head(self) -> None:
@@ -62,28 +65,29 @@ class Blocks(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
-        if tag not in INLINE and tag != "br":
+        if tag not in INLINE | WITHIN_LINE:
             self.end_block()
         if tag == "body" or (self.open[-1][0] == "head" and tag not in HEAD):
             self.end_head()
         if tag in VOID:
-            self.parts.append(" ")
+            self.parts.append(" " if tag == "br" else "")
             return
         if tag in ("p", "li") and self.open[-1][0] == tag:
             self.open.pop()
-        zone, suspects = self.open[-1][2:]
+        zone, suspect = self.open[-1][2:]
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in UNSEEN or any(k == "hidden" for k, _ in attrs):
             zone = "unseen"
         elif zone != "unseen":
             if tag in CONTENT and not BOILERPLATE_NAMES.search(named):
-                zone, suspects = "content", ()
+                zone, suspect = "content", 0
             elif tag in BOILERPLATE or (tag == "header" and zone != "content"):
                 zone = "boilerplate"
             elif tag == "form" or (tag not in ("html", "body") and BOILERPLATE_NAMES.search(named)):
-                suspects += (self.elements + 1,)
+                self.suspects[self.elements + 1] = suspect
+                suspect = self.elements + 1
         self.elements += 1
-        self.open.append((tag, self.elements, zone, suspects))
+        self.open.append((tag, self.elements, zone, suspect))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -102,23 +106,28 @@ class Blocks(HTMLParser):
                 self.link_chars += len(data.strip())
 
 
-def weigh_suspects(blocks: list[Block]) -> None:
+def weigh_suspects(blocks: list[Block], suspects: dict[int, int]) -> None:
     """Set how far forms and telling names around each block speak against it.
 
     The doubt about such an element fades with the unlinked words inside it,
     unless the page has text of its own outside: a form or a class name around
     the whole page says little, a long comment section below an article much.
+    ``suspects`` gives for each such element the one around it, or 0.
     """
     inside: Counter[int] = Counter()
     outside = 0.0
     for block in blocks:
         words = len(block.text.split()) * (1 - block.linked)
-        for element in block.suspects:
-            inside[element] += words
-        if not block.suspects and block.zone != "boilerplate":
+        inside[block.suspect] += words
+        if not block.suspect and block.zone != "boilerplate":
             outside += words * (10 if block.zone == "content" else 1)
+    for element in reversed(suspects):
+        inside[suspects[element]] += inside[element]
+    doubt = {0: 0.0}
+    for element, around in suspects.items():
+        doubt[element] = max(doubt[around], min(1.0, max(30, 4 * outside) / max(inside[element], 1)))
     for block in blocks:
-        block.doubt = max((min(1.0, max(30, 4 * outside) / max(inside[e], 1)) for e in block.suspects), default=0.0)
+        block.doubt = doubt[block.suspect]
 
 
 def content_score(block: Block) -> float:
@@ -189,7 +198,7 @@ def main_text(html: str) -> str:
     page.close()
     page.end_block()
     blocks = page.blocks
-    weigh_suspects(blocks)
+    weigh_suspects(blocks, page.suspects)
     kinds = ["boilerplate" if b.doubt > 0.5 else b.zone for b in blocks]
     edges, last = [], {}
     for i, block in enumerate(blocks):
