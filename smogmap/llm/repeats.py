@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmap.llm.common import free_name, in_batches, numbered, saved, whole_text
+from smogmap.llm.common import free_name, in_batches, numbered_by_id, remove_steps, saved, steps_folder, whole_text
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 CODES = np.random.default_rng(7).integers(1, 1 << 63, size=256, dtype=np.uint64)
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -103,15 +103,16 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
                     yield {"owner": owner, "whole": whole, "row": np.full(len(first), row), "first": first, "last": last}
 
     # Most owners occur once, and their strings with them; only the others' segments are kept.
+    steps = steps_folder(spark)
     again = saved(spark, texts.select("text").mapInPandas(lambda b: in_batches(owned(b)), "owner long").groupBy("owner").agg(
-        F.count("*").alias("n")).filter("n > 1").select("owner"), "owners")
+        F.count("*").alias("n")).filter("n > 1").select("owner"), "owners", steps)
     parts = saved(spark, texts.mapInPandas(
         lambda b: in_batches(cut(b)), "owner long, whole long, row long, first long, last long").join(
-        again, "owner", "left_semi"), "segments")
+        again, "owner", "left_semi"), "segments", steps)
     heads = saved(spark, parts.groupBy("owner", "whole").agg(
-        F.min(F.struct("row", "first", "last")).alias("head"), F.count("*").alias("copies")), "heads")
-    copied = parts.join(heads.filter("copies > 1"), ["owner", "whole"]).filter(
-        "row <> head.row or first <> head.first").select("row", "first", "last")
+        F.min(F.struct("row", "first", "last")).alias("head"), F.count("*").alias("copies")), "heads", steps)
+    copied = saved(spark, parts.join(heads.filter("copies > 1"), ["owner", "whole"]).filter(
+        "row <> head.row or first <> head.first").select("row", "first", "last"), "copied")
 
     shared = heads.groupBy("owner").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("owner")
     doubtful = heads.join(shared, "owner", "left_semi").select("head.row", F.struct("owner", "head.first", "head.last").alias("s"))
@@ -119,9 +120,9 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
 
     def strings(batches):
         for batch in batches:
-            for row, text, todo in zip(batch["row"], batch["text"], batch["todo"]):
+            for row, text, *todo in zip(*(batch[c] for c in ("row", "text", "first", "last", "owner"))):
                 raw = np.frombuffer(text.encode(), dtype=np.uint8)
-                todo = sorted((s["first"], s["last"], s["owner"]) for s in todo)
+                todo = sorted(zip(*(column.tolist() for column in todo)))
                 at = 0
                 while at < len(todo):
                     base, stop = todo[at][0], at
@@ -134,8 +135,9 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
                     yield {"owner": owner, "string": hashes, "row": np.full(len(starts), row), "first": starts}
                     at = stop
 
-    single = saved(spark, texts.join(lists, "row").select("row", "text", "todo").mapInPandas(
+    single = saved(spark, texts.join(lists, "row").select("row", "text", "todo.first", "todo.last", "todo.owner").mapInPandas(
         lambda b: in_batches(strings(b)), "owner long, string long, row long, first long"), "strings")
+    remove_steps(spark, steps)
     earliest = single.groupBy("owner", "string").agg(
         F.min(F.struct("row", "first")).alias("head"), F.count("*").alias("copies")).filter("copies > 1")
     later = single.join(earliest, ["owner", "string"]).filter("row <> head.row or first <> head.first")
@@ -153,25 +155,23 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     table gives an empty result.  Strings are told apart by 128 bits of hashes.
     """
     row, out = free_name(docs, "_row"), free_name(docs, "_repeats")
-    known = numbered(spark, docs.orderBy(id_col), row)
+    known = numbered_by_id(spark, docs, id_col, row)
     texts = known.select(F.col(row).alias("row"), whole_text(text_col).alias("text"))
     ranges = saved(spark, repeated_ranges(spark, texts, length), "ranges").select(F.col("row").alias(row), "ranges") \
         .withColumnRenamed("ranges", out)
 
-    def strip(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    def strip(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, spans in zip(texts, ranges):
+        for text, starts, ends in zip(texts, first, last):
             data = text.encode()
-            spans = [] if spans is None else spans
-            runs = removed_runs(np.array([s["first"] for s in spans], dtype=np.int64),
-                                np.array([s["last"] + length for s in spans], dtype=np.int64))
+            runs = [] if starts is None else removed_runs(starts, ends + length)
             edges = [0, *(e for run in runs for e in run), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             rows.append((kept, len(data), len(data) - len(kept), len(runs)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     stripped = F.pandas_udf(strip, "kept binary, n_bytes long, n_removed long, n_spans long")
-    return known.join(ranges, row, "left").withColumn(out, stripped(whole_text(text_col), F.col(out))).drop(row), out
+    return known.join(ranges, row, "left").withColumn(out, stripped(whole_text(text_col), F.col(f"{out}.first"), F.col(f"{out}.last"))).drop(row), out
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
