@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmap.llm.common import free_name, in_batches, saved, whole_text
+from smogmap.llm.common import free_name, in_batches, numbered, saved, whole_text
 
 SHARD = 200_000
 PIECE = "piece int, start long, length long, ids binary"
@@ -18,7 +19,11 @@ PIECE = "piece int, start long, length long, ids binary"
 
 # Between a letter and a sign that belongs to another token; not before an apostrophe or in a special token's name.
 TOKEN_EDGE = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=-@\[-`{}~])")
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds:
@@ -34,21 +39,25 @@ class WordIds:
         # Spark runs a task per core; threads inside a task only cost time.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def of(self, text: str) -> list[int]:
+        return np.frombuffer(self.packed(text), "<u4").tolist()
+
+    def packed(self, text: str) -> bytes:
+        """The ids as little-endian 32-bit numbers."""
         words = TOKEN_EDGE.sub(b" ", text.encode()).split()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         mixed = []
         for word in {w for w in words if w not in self.known}:
             if word.isalpha():
-                self.known[word] = [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
+                self.known[word] = packed_ids([t.id for t in self.tokenizer.model.tokenize(word.lower().decode())])
             else:
                 mixed.append(word)
         found = self.tokenizer.encode_batch_fast([w.decode() for w in mixed], add_special_tokens=False)
-        self.known.update(zip(mixed, (e.ids for e in found)))
-        return [i for word in words for i in self.known[word]]
+        self.known.update(zip(mixed, (packed_ids(e.ids) for e in found)))
+        return b"".join([self.known[word] for word in words])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
@@ -62,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         words = WordIds(tokenizer)
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(words.of(text) + [end_id], dtype="<u4")
+                ids = np.frombuffer(words.packed(text) + packed_ids([end_id]), "<u4")
                 starts = range(0, len(ids), capacity)
                 parts = [ids[s:s + capacity] for s in starts]
                 yield {"doc_id": np.full(len(parts), doc, dtype=object), "piece": np.arange(len(parts)), "start": starts,
@@ -71,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     kind = dict(docs.dtypes)[id_col]
     # Ids travel as text, since pandas would turn integers beside nulls into floats.
     texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), whole_text(text_col).alias("text"))
-    return texts.mapInPandas(lambda b: in_batches(cut(b), 1 << 14), f"doc_id string, {PIECE}").withColumn(
+    return texts.mapInPandas(lambda b: in_batches(cut(b), 1 << 11), f"doc_id string, {PIECE}").withColumn(
         "doc_id", F.col("doc_id").cast(kind))
 
 
@@ -153,6 +162,16 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str) -> Da
     return pack(spark, pieces)
 
 
+def training_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Document pieces in their places, with their token ids as little-endian 32-bit numbers.
+
+    Only lengths are packed; the ids follow by the number of their piece.
+    """
+    pieces = numbered(spark, token_pieces(docs, tokenizer), "_piece")
+    packed = pack(spark, pieces.drop("ids"))
+    return packed.join(pieces.select("_piece", "ids", F.crc32("ids").alias("ids_crc32")), "_piece").drop("_piece")
+
+
 def default_tokenizer() -> str:
     """Vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmap.llm.common import ascii_words, free_name, numbered, saved, whole_text
+from smogmap.llm.common import ascii_words, free_name, numbered_by_id, saved, whole_text
 from smogmap.llm.components import components
 
 BITS = 64
@@ -151,10 +151,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
 
 def keep_one_each(spark: SparkSession, docs: DataFrame, text_col: str = "text", width: int = 4,
-                  max_distance: int = 4) -> DataFrame:
-    """The documents with one row left of every near-duplicate group."""
+                  max_distance: int = 4, id_col: str | None = None) -> DataFrame:
+    """The documents with one row left of every near-duplicate group.
+
+    With ``id_col``, a column of unique whole numbers, the smallest id stays
+    and the documents need not be copied to number them.
+    """
     row = free_name(docs, "_row")
-    known = numbered(spark, docs, row)
+    known = numbered_by_id(spark, docs, id_col, row)
     groups = near_duplicates(spark, known, row, text_col, width, max_distance)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(row))
     return known.join(first, row, "left_semi").drop(row)

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -291,3 +292,35 @@ def test_pipeline_keeps_sequences_whole(spark, data_root, folder):
 
     rows = corpus_pipeline.run(spark, os.path.join(data_root, folder)).toPandas()
     assert len(rows) and (rows.groupby("sequence_id")["length"].sum() <= 2048).all()
+
+
+def test_void_elements_add_no_space_and_deep_nesting_stays_small():
+    page = "<p>super<wbr>cali pic<img src=x>ture one<br>two</p>"
+    assert html_text.main_text(f"<article>{page}</article>") == "supercali picture one two"
+    deep = html_text.Blocks()
+    deep.feed("<div class=sidebar>" * 40_000 + "far inside")
+    deep.end_block()
+    html_text.weigh_suspects(deep.blocks, deep.suspects)
+    assert len(deep.suspects) == 40_000 and deep.blocks[0].text == "far inside"
+
+
+def test_training_sequences_carry_their_ids(spark, docs):
+    rows = packing.training_sequences(spark, docs, packing.default_tokenizer()).toPandas()
+    words = packing.WordIds(packing.default_tokenizer())
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    for row in rows[rows.piece == 0].itertuples():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert ids.tolist() == (words.of(texts[row.doc_id]) + [0])[:2048] and len(ids) == row.length
+        assert row.ids_crc32 == zlib.crc32(row.ids)
+    assert len(rows) == packing.packed_sequences(spark, docs, packing.default_tokenizer()).count()
+
+
+def test_unique_ids_and_sorted_copies_find_the_same_repeats(spark):
+    rng = random.Random(3)
+    shared = word_text(rng, 40)
+    rows = [(i, word_text(rng, 30) + (shared if i % 3 else "")) for i in range(20)]
+    as_long, as_text = (spark.createDataFrame(rows, "doc_id long, text string").selectExpr(f"{e} doc_id", "text")
+                        for e in ("doc_id", "lpad(string(doc_id), 3, '0')"))
+    found = [sorted((int(r[0]), r[1]) for r in repeats.remove_repeats(spark, t)[0].select(
+        "doc_id", "_repeats.n_removed").collect()) for t in (as_long.repartition(4), as_text.repartition(3))]
+    assert found[0] == found[1] and sum(n for _, n in found[0]) > 0
