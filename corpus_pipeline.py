@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmap.llm import contamination, packing, quality, repeats, simhash
-from smogmap.llm.common import free_name, numbered, saved
+from smogmap.llm.common import free_name, numbered, numbered_by_id, saved
 
 
 def pass_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def pass_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every near-duplicate group."""
-    return simhash.keep_one_each(spark, docs)
+    return simhash.keep_one_each(spark, docs, id_col="doc_id")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +35,15 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     row = free_name(docs, "_row")
-    known = numbered(spark, docs, row)
+    known = numbered_by_id(spark, docs, "doc_id", row)
     items = numbered(spark, spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("text"), "item_id")
     leaks = contamination.contained_items(spark, known, items, row)
     return known.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").drop(row)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 2048 tokens; the vocabulary folder is TOKENIZER_DIR."""
-    return packing.packed_sequences(spark, docs, packing.default_tokenizer())
+    """Sequences of 2048 tokens with their ids; the vocabulary folder is TOKENIZER_DIR."""
+    return packing.training_sequences(spark, docs, packing.default_tokenizer())
 
 
 def _decode(kept: pd.Series) -> pd.Series:
