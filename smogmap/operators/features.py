@@ -14,7 +14,6 @@ from smogmap.operators.traffic import traffic_counts
 from smogmap.session import written
 from smogmap.sources.air_feed import METRICS, points, sensor_features
 from smogmap.sources.passages import classify, to_stored
-from smogmap.sources.weather import WEATHER_COLUMNS
 
 OBS_WEATHER = ["wx_temp", "wx_humidity", "pressure_nn", "wind_speed", "wind_dir"]
 OBS_COLUMNS = ["vehicles", *METRICS, *OBS_WEATHER]

@@ -20,7 +20,6 @@ from smogmap.operators import models
 from smogmap.operators import network as net
 from smogmap.operators import scenario as sc
 from smogmap.operators import traffic as tr
-from smogmap.operators.common import join_checked
 from smogmap.plans.stores import ScenarioStores, now, store_root
 from smogmap.session import dataset_dir, written
 from smogmap.sources import air_feed as air_src
