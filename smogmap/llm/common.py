@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from smogmap.session import work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def steps_folder(spark: SparkSession) -> str:
     """A fresh folder for steps that ``remove_steps`` can clear together."""
@@ -21,10 +23,16 @@ def saved(spark: SparkSession, df: DataFrame, name: str, folder: str | None = No
     """Write ``df`` to a fresh folder of the shared work folder and read it back.
 
     This cuts the lineage: a lost executor costs only reading the files again,
-    and the planner knows the table's true size.
+    and the planner knows the table's true size.  Shuffle files of the step go
+    as soon as it is written.
     """
     path = f"{folder or steps_folder(spark)}/{name}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -89,6 +89,7 @@ def removed_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataFrame:
     """(row, ranges) of bytes covered by strings that start earlier; ``texts`` has row and text."""
+    found = steps_folder(spark)
 
     def owned(batches):
         for batch in batches:
@@ -112,7 +113,7 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
     heads = saved(spark, parts.groupBy("owner", "whole").agg(
         F.min(F.struct("row", "first", "last")).alias("head"), F.count("*").alias("copies")), "heads", steps)
     copied = saved(spark, parts.join(heads.filter("copies > 1"), ["owner", "whole"]).filter(
-        "row <> head.row or first <> head.first").select("row", "first", "last"), "copied")
+        "row <> head.row or first <> head.first").select("row", "first", "last"), "copied", found)
 
     shared = heads.groupBy("owner").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("owner")
     doubtful = heads.join(shared, "owner", "left_semi").select("head.row", F.struct("owner", "head.first", "head.last").alias("s"))
@@ -136,13 +137,15 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
                     at = stop
 
     single = saved(spark, texts.join(lists, "row").select("row", "text", "todo.first", "todo.last", "todo.owner").mapInPandas(
-        lambda b: in_batches(strings(b)), "owner long, string long, row long, first long"), "strings")
+        lambda b: in_batches(strings(b)), "owner long, string long, row long, first long"), "strings", found)
     remove_steps(spark, steps)
     earliest = single.groupBy("owner", "string").agg(
         F.min(F.struct("row", "first")).alias("head"), F.count("*").alias("copies")).filter("copies > 1")
     later = single.join(earliest, ["owner", "string"]).filter("row <> head.row or first <> head.first")
-    return copied.union(later.select("row", "first", F.col("first").alias("last"))).groupBy("row").agg(
-        F.collect_list(F.struct("first", "last")).alias("ranges"))
+    ranges = saved(spark, copied.union(later.select("row", "first", F.col("first").alias("last"))).groupBy("row").agg(
+        F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
+    remove_steps(spark, found)
+    return ranges
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -157,8 +160,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     row, out = free_name(docs, "_row"), free_name(docs, "_repeats")
     known = numbered_by_id(spark, docs, id_col, row)
     texts = known.select(F.col(row).alias("row"), whole_text(text_col).alias("text"))
-    ranges = saved(spark, repeated_ranges(spark, texts, length), "ranges").select(F.col("row").alias(row), "ranges") \
-        .withColumnRenamed("ranges", out)
+    ranges = repeated_ranges(spark, texts, length).select(F.col("row").alias(row), F.col("ranges").alias(out))
 
     def strip(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
         rows = []
