@@ -87,6 +87,16 @@ def removed_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return [(a, b) for a, b in runs]
 
 
+def later_runs(first: np.ndarray, last: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last values of the runs left of the disjoint ranges ``first`` to ``last`` without the values ``new``."""
+    sizes = last - first + 1
+    starts = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    left = np.setdiff1d(starts, new, assume_unique=True)
+    left.sort()
+    edges = np.flatnonzero(np.diff(left) != 1)
+    return left[np.concatenate([[0], edges + 1])[:len(left)].astype(int)], left[np.append(edges, len(left) - 1)[:len(left)].astype(int)]
+
+
 def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataFrame:
     """(row, ranges) of bytes covered by strings that start earlier; ``texts`` has row and text."""
     found = steps_folder(spark)
@@ -117,7 +127,8 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
 
     shared = heads.groupBy("owner").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("owner")
     doubtful = heads.join(shared, "owner", "left_semi").select("head.row", F.struct("owner", "head.first", "head.last").alias("s"))
-    lists = doubtful.groupBy("row").agg(F.collect_list("s").alias("todo"))
+    lists = saved(spark, doubtful.groupBy("row").agg(F.collect_list("s").alias("todo")), "lists", found)
+    remove_steps(spark, steps)
 
     def strings(batches):
         for batch in batches:
@@ -136,14 +147,22 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
                     yield {"owner": owner, "string": hashes, "row": np.full(len(starts), row), "first": starts}
                     at = stop
 
-    single = saved(spark, texts.join(lists, "row").select("row", "text", "todo.first", "todo.last", "todo.owner").mapInPandas(
-        lambda b: in_batches(strings(b)), "owner long, string long, row long, first long"), "strings", found)
-    remove_steps(spark, steps)
-    earliest = single.groupBy("owner", "string").agg(
-        F.min(F.struct("row", "first")).alias("head"), F.count("*").alias("copies")).filter("copies > 1")
-    later = single.join(earliest, ["owner", "string"]).filter("row <> head.row or first <> head.first")
-    ranges = saved(spark, copied.union(later.select("row", "first", F.col("first").alias("last"))).groupBy("row").agg(
-        F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
+    # Only the first place of each string is kept; all other strings of the doubtful segments are repeats.
+    strung = texts.join(lists, "row").select("row", "text", "todo.first", "todo.last", "todo.owner").mapInPandas(
+        lambda b: in_batches(strings(b)), "owner long, string long, row long, first long")
+    earliest = saved(spark, strung.groupBy("owner", "string").agg(F.min(F.struct("row", "first")).alias("head")).select(
+        "head.*"), "earliest", found).groupBy("row").agg(F.collect_list("first").alias("new"))
+
+    def later(batches):
+        for batch in batches:
+            for row, first, last, new in zip(*(batch[c] for c in ("row", "first", "last", "new"))):
+                start, end = later_runs(first, last, new)
+                yield {"row": np.full(len(start), row), "first": start, "last": end}
+
+    repeated = lists.join(earliest, "row", "left").select(
+        "row", "todo.first", "todo.last", F.coalesce("new", F.array().cast("array<long>")).alias("new")).mapInPandas(
+        lambda b: in_batches(later(b)), "row long, first long, last long")
+    ranges = saved(spark, copied.union(repeated).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
     remove_steps(spark, found)
     return ranges
 
