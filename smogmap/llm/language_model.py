@@ -2,8 +2,9 @@
 
 The probability of a word is that of its class, given the words before it,
 times its share of the class.  Frequent words are classes of their own; all
-others share classes by hash.  Shares are smoothed counts of the training text,
-class probabilities a softmax over hashed n-gram and skip features.
+others share classes by hash.  Shares are smoothed counts of the training text.
+Classes lie in groups: one softmax over hashed n-gram and skip features picks
+the group, a second one the class within it.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmap.llm.common import ascii_words, in_batches, numbered, saved, whole_text
+from smogmap.llm.common import ascii_words, in_batches, numbered_by_id, remove_steps, saved, steps_folder, whole_text
 
-OWN_CLASSES = 64
-SHARED_CLASSES = 64
-CLASSES = OWN_CLASSES + SHARED_CLASSES
-ROWS = 1 << 15
+WIDTH = 16
+CLASSES = WIDTH * WIDTH
+OWN_CLASSES = SHARED_CLASSES = CLASSES // 2
+ROWS = 1 << 17
+CHUNK = 1 << 24
 BLOCK = 512
 STEP = 4096
 PRIMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
@@ -34,21 +36,29 @@ def word_hashes(text: str) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in ascii_words(text)] + [xxhash.xxh64_intdigest(b"")], dtype=np.uint64)
 
 
-def feature_rows(words: np.ndarray) -> np.ndarray:
-    """Weight rows of each word's context, one column per feature."""
+def contexts(words: np.ndarray) -> np.ndarray:
+    """A hash of each word's context, one column per feature."""
     padded = np.concatenate([np.zeros(3, dtype=np.uint64), words])
-    out = np.empty((len(words), len(FEATURES)), dtype=np.int64)
+    out = np.empty((len(words), len(FEATURES)), dtype=np.uint64)
     for column, distances in enumerate(FEATURES):
         mixed = np.full(len(words), column + 1, dtype=np.uint64)
         for d in distances:
             mixed = (mixed ^ padded[3 - d:len(padded) - d]) * PRIMES[d - 1]
-        out[:, column] = (mixed >> np.uint64(40)) % np.uint64(ROWS)
+        out[:, column] = mixed
     return out
 
 
+def choices(before: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both choices of every word, that of its group and that within it: weight rows, prior row and outcome."""
+    group, member = np.divmod(classes, WIDTH)
+    within = (before ^ (group + 1).astype(np.uint64)[:, None] * PRIMES[0]) * PRIMES[1]
+    rows = (np.concatenate([before, within]) >> np.uint64(40)) % np.uint64(ROWS)
+    return rows.astype(np.int64), np.concatenate([np.zeros_like(group), group + 1]), np.concatenate([group, member])
+
+
 @dataclass
 class Classes:
-    """Words with a class of their own (sorted hashes) and the log probability of every class."""
+    """Words with a class of their own (sorted hashes); log probabilities of the groups, then of each group's classes."""
 
     own: np.ndarray
     prior: np.ndarray
@@ -61,7 +71,7 @@ class Classes:
         return np.where(self.own[at] == words, at, shared)
 
 
-def class_log_probabilities(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def log_probabilities(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
     scores = prior + weights[rows[:, 0]]
     for column in range(1, rows.shape[1]):
         scores += weights[rows[:, column]]
@@ -75,11 +85,11 @@ def train_part(texts, classes: Classes, weights: np.ndarray, rate: float) -> tup
     size = np.full(weights.shape, 1.0, dtype=np.float32)
     used = np.zeros(ROWS)
 
-    def step(words: list[np.ndarray], rows: list[np.ndarray]) -> None:
-        x, y = np.concatenate(rows), classes.of(np.concatenate(words))
+    def step(words: list[np.ndarray], before: list[np.ndarray]) -> None:
+        x, y = np.concatenate(before), classes.of(np.concatenate(words))
         for start in range(0, len(y), STEP):
-            part, goal = x[start:start + STEP], y[start:start + STEP]
-            slope = np.exp(class_log_probabilities(weights, classes.prior, part))
+            part, node, goal = choices(x[start:start + STEP], y[start:start + STEP])
+            slope = np.exp(log_probabilities(weights, classes.prior[node], part))
             slope[np.arange(len(goal)), goal] -= 1
             order = np.argsort(part, axis=None)
             flat = part.ravel()[order]
@@ -90,25 +100,25 @@ def train_part(texts, classes: Classes, weights: np.ndarray, rate: float) -> tup
             weights[touched] -= rate * total / np.sqrt(size[touched])
             used[touched] += np.diff(np.append(first, len(flat)))
 
-    words, rows, held = [], [], 0
+    words, before, held = [], [], 0
     for text in texts:
         words.append(word_hashes(text))
-        rows.append(feature_rows(words[-1]))
+        before.append(contexts(words[-1]))
         held += len(words[-1])
         if held >= STEP:
-            step(words, rows)
-            words, rows, held = [], [], 0
+            step(words, before)
+            words, before, held = [], [], 0
     if words:
-        step(words, rows)
+        step(words, before)
     return weights, used
 
 
 def train(texts: DataFrame, classes: Classes, rounds: int = 1, rate: float = 0.15) -> np.ndarray:
     """Weights after ``rounds`` passes: partitions train side by side, then average by use of each row.
 
-    The weights have a fixed size of 16 MB, whatever the size of the corpus.
+    The weights have a fixed size of 8 MB, whatever the size of the corpus.
     """
-    weights = np.zeros((ROWS, CLASSES), dtype=np.float32)
+    weights = np.zeros((ROWS, WIDTH), dtype=np.float32)
     for _ in range(rounds):
         shared = texts.sparkSession.sparkContext.broadcast(weights)
 
@@ -123,14 +133,14 @@ def train(texts: DataFrame, classes: Classes, rounds: int = 1, rate: float = 0.1
 
         def average(parts: pd.DataFrame) -> pd.DataFrame:
             n = sum(np.frombuffer(b) for b in parts["n"])
-            total = sum(np.frombuffer(b, dtype=np.float32).astype(float) for b in parts["total"]).reshape(BLOCK, CLASSES)
+            total = sum(np.frombuffer(b, dtype=np.float32).astype(float) for b in parts["total"]).reshape(BLOCK, WIDTH)
             mean = (total / np.maximum(n, 1)[:, None]).astype(np.float32)
             return pd.DataFrame({"block": [parts["block"].iloc[0]], "mean": [mean.tobytes()]})
 
         blocks = texts.select("text").mapInPandas(learn, "block int, n binary, total binary").groupBy("block").applyInPandas(
             average, "block int, mean binary").collect()
         for block, mean in blocks:
-            weights[block:block + BLOCK] = np.frombuffer(mean, dtype=np.float32).reshape(BLOCK, CLASSES)
+            weights[block:block + BLOCK] = np.frombuffer(mean, dtype=np.float32).reshape(BLOCK, WIDTH)
     return weights
 
 
@@ -142,19 +152,24 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out, id_col: str
     each; without training documents every word is unknown.  A word never seen
     in training gets the share of one unseen word of its class.
     """
-    texts = numbered(spark, docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                                        whole_text(text_col).alias("text")), "row")
-    learned = texts.filter("not held_out")
+    texts = numbered_by_id(spark, docs.select(
+        F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text(text_col).alias("text")), "doc_id", "row")
+    # Chunks of about equal size, so that each needs only the counts of its own words.
+    chunks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK + 1
+    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(chunks)))
 
     def count(batches):
         for batch in batches:
-            for row, held, text in zip(batch["row"], batch["held_out"], batch["text"]):
-                word, n = np.unique(word_hashes(text), return_counts=True)
-                yield {"row": np.full(len(word), row), "held_out": np.full(len(word), held), "word": word.view(np.int64), "n": n}
-
-    tokens = saved(spark, texts.select("row", "held_out", "text").mapInPandas(
-        lambda b: in_batches(count(b)), "row long, held_out boolean, word long, n long"), "tokens")
-    counts = saved(spark, tokens.filter("not held_out").groupBy("word").agg(F.sum("n").alias("c")), "counts")
+            for chunk, part in batch.groupby("chunk"):
+                words = [word_hashes(text) for text in part["text"]]
+                learned = np.repeat(~part["held_out"].to_numpy(dtype=bool), [len(w) for w in words])
+                word, at = np.unique(np.concatenate(words), return_inverse=True)
+                yield {"chunk": np.full(len(word), chunk), "word": word.view(np.int64), "n": np.bincount(at, learned).astype(np.int64)}
+
+    steps = steps_folder(spark)
+    seen = saved(spark, texts.select("chunk", "held_out", "text").mapInPandas(
+        lambda b: in_batches(count(b)), "chunk long, word long, n long").groupBy("chunk", "word").agg(F.sum("n").alias("n")), "seen", steps)
+    counts = saved(spark, seen.groupBy("word").agg(F.sum("n").alias("c")).filter("c > 0"), "counts", steps)
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     frequent = [r[0] for r in counts.orderBy(F.desc("c"), "word").limit(OWN_CLASSES).collect()]
     own = np.sort(np.array(frequent, dtype=np.int64).view(np.uint64))
@@ -168,33 +183,36 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out, id_col: str
         sizes[:, cls] = c, v
     # A class of one frequent word has no unseen words; shared classes keep room for one each.
     mass = sizes[0] + 0.5 * (sizes[1] + (np.arange(CLASSES) >= OWN_CLASSES))
-    prior = np.log(np.maximum(mass, 1e-9) / mass.sum()).astype(np.float32)
+    mass = np.maximum(mass, 1e-9).reshape(WIDTH, WIDTH)
+    groups = mass.sum(axis=1)
+    prior = np.log(np.vstack([groups / groups.sum(), mass / groups[:, None]])).astype(np.float32)
     classes = Classes(own, prior)
-    shared = spark.sparkContext.broadcast(train(learned, classes))
-
-    def apply(batches):
-        for batch in batches:
-            out = []
-            for text in batch["text"]:
-                words, score = word_hashes(text), 0.0
-                rows, goal = feature_rows(words), classes.of(words)
-                for start in range(0, len(words), STEP):
-                    logs = class_log_probabilities(shared.value, prior, rows[start:start + STEP])
-                    score += float(logs[np.arange(len(logs)), goal[start:start + STEP]].sum(dtype=float))
-                out.append(score / np.log(10))
-            yield pd.DataFrame({"row": batch["row"], "class_score": out})
-
-    by_class = texts.select("row", "text").mapInPandas(apply, "row long, class_score double")
-    masses = F.lit([float(m) for m in mass])
-    c = F.coalesce("c", F.lit(0))
-    per_word = tokens.join(counts, "word", "left").withColumn("class", class_of("word"))
-    by_word = per_word.groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.log10((c + 0.5) / F.lit(total + 0.5 * (distinct + 1)))).alias("base_score"),
-        F.sum(F.col("n") * F.log10((c + 0.5) / F.element_at(masses, F.col("class") + 1))).alias("word_score"))
-    return texts.select("row", "doc_id", "held_out").join(by_word, "row").join(by_class, "row").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-        (F.col("class_score") + F.col("word_score")).alias("score"))
+    weights = spark.sparkContext.broadcast(train(texts.filter("not held_out"), classes))
+
+    def apply(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("word")
+        listed, c = np.append(known["word"].to_numpy(dtype=np.int64), 0), np.append(known["c"].to_numpy(dtype=np.int64), 0)
+        out = []
+        for text in part["text"]:
+            words, score = word_hashes(text), 0.0
+            at = np.searchsorted(listed[:-1], words.view(np.int64))
+            n = np.where(listed[at] == words.view(np.int64), c[at], 0)
+            before, cls = contexts(words), classes.of(words)
+            for start in range(0, len(words), STEP):
+                rows, node, goal = choices(before[start:start + STEP], cls[start:start + STEP])
+                logs = log_probabilities(weights.value, prior[node], rows)
+                score += float(logs[np.arange(len(logs)), goal].sum(dtype=float))
+            out.append((len(words), int((n > 0).sum()), float(np.log10((n + 0.5) / (total + 0.5 * (distinct + 1))).sum()),
+                        score / np.log(10) + float(np.log10((n + 0.5) / mass.ravel()[cls]).sum())))
+        scores = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
+        return pd.concat([part[["row"]].reset_index(drop=True), scores], axis=1)
+
+    known = seen.join(counts, "word").select("chunk", "word", "c")
+    scores = saved(spark, texts.select("chunk", "row", "text").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(
+        apply, "row long, n_tokens long, n_known long, base_score double, score double"), "scores")
+    remove_steps(spark, steps)
+    return texts.select("row", "doc_id", "held_out").join(scores, "row").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
