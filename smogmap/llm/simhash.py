@@ -109,7 +109,11 @@ def _signed(bits) -> int:
 
 
 def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs a < b of distinct fingerprints (column fp) differing in at most ``max_distance`` bits."""
+    """Pairs a < b of distinct fingerprints (column fp) differing in at most ``max_distance`` bits.
+
+    The planner takes the probes for no larger than the fingerprints, of which
+    each sends many, so the join asks for a merge instead of a broadcast.
+    """
     rows, together = bit_counts(prints)
     index, probes = None, None
     for number, (group, t) in enumerate(allocate(rows, together, max_distance)):
@@ -120,7 +124,7 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
             F.lit(number).alias("part"), F.col("own").bitwiseXOR(F.col("flip")).alias("key"), F.col("fp").alias("a"))
         index = held if index is None else index.union(held)
         probes = sent if probes is None else probes.union(sent)
-    return probes.join(index, ["part", "key"]).filter(
+    return probes.join(index.hint("merge"), ["part", "key"]).filter(
         (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     ).select("a", "b").distinct()
 

@@ -65,6 +65,11 @@ def test_unequal_partitions_lose_no_pair(spark):
         assert sum(t + 1 for _, t in plan) == 5
 
 
+def test_probes_for_close_fingerprints_are_not_gathered_on_the_driver(spark):
+    prints = spark.range(500).select(F.xxhash64("id").alias("fp"))
+    assert "Broadcast" not in simhash.close_pairs(prints, 4)._jdf.queryExecution().executedPlan().toString()
+
+
 def strip_by_force(texts, length):
     seen, out = set(), []
     for data in texts:
