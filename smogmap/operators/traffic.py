@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogmap.functions.clock import (
@@ -20,11 +20,21 @@ from smogmap.functions.clock import (
     in_daily_window,
     seconds_of_day,
 )
-from smogmap.operators.common import join_checked, value_list
+from smogmap.operators.common import join_checked, spread, value_list
 from smogmap.session import written
 from smogmap.sources.passages import classify, latest_batch_rows, latest_batches, restrict_days
 
 
+def day_second(stored: DataFrame) -> Column:
+    """Seconds since midnight of stored passages.
+
+    Taken from ``tod_s`` where the rows still carry it: Spark may copy what a
+    bucket is computed from into filters on every row, and parsing a timestamp
+    there costs far more than reading an integer.
+    """
+    return F.col("tod_s") if "tod_s" in stored.columns else seconds_of_day(F.col("ts"))
+
+
 def traffic_counts(stored: DataFrame, freq: str = "10 minutes", start_date=None, end_date=None,
                    window: tuple[int, int] | None = None) -> DataFrame:
     """Passages per box and tumbling bucket, labelled by the bucket start.
@@ -42,7 +52,7 @@ def traffic_counts(stored: DataFrame, freq: str = "10 minutes", start_date=None,
     if end_date is not None:
         df = df.filter(F.col("measure_date") <= F.lit(str(end_date)).cast("date"))
     step = freq_seconds(freq)
-    tod = F.col("tod_s") if "tod_s" in df.columns else seconds_of_day(F.col("ts"))
+    tod = day_second(df)
     df = df.withColumn("_b", (tod - tod % F.lit(step)).cast("int"))
     if window is not None:
         df = df.filter(in_daily_window(F.col("_b"), window[0], window[1]))
@@ -59,7 +69,7 @@ def traffic_matrix(counts: DataFrame, boxes: DataFrame | list | None = None, buc
     Long form (ts, box_id, vehicles) for the given boxes, or all with a count.
     A bucket is present when any of them has a passage in it.  The boxes are
     spread over ``BOX_LISTS`` lists, which every present bucket joins and
-    unfolds; one aggregation then merges the counts.
+    unfolds; one aggregation then merges the counts, in tasks of a fixed size.
     """
     counts = written(counts.select("ts", "box_id", "vehicles"))
     if isinstance(boxes, list):
@@ -71,12 +81,13 @@ def traffic_matrix(counts: DataFrame, boxes: DataFrame | list | None = None, buc
         counts = join_checked(counts, boxes, "box_id", "left_semi")
     if buckets is None:
         buckets = counts.select("ts").distinct()
+    boxes, buckets = written(boxes), written(buckets)
     lists = boxes.groupBy(F.pmod(F.xxhash64("box_id"), F.lit(BOX_LISTS)).alias("list")).agg(
         F.collect_list("box_id").alias("boxes"))
     every = F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, BOX_LISTS - 1))))
     zeros = join_checked(buckets.select("ts", every.alias("list")), lists, "list").select(
         "ts", F.explode("boxes").alias("box_id"), F.lit(0).cast("long").alias("vehicles"))
-    return zeros.unionByName(counts).groupBy("ts", "box_id").agg(F.sum("vehicles").alias("vehicles"))
+    return spread(zeros.unionByName(counts), boxes.count() * buckets.count(), "ts", "box_id").groupBy("ts", "box_id").agg(F.sum("vehicles").alias("vehicles"))
 
 
 def current_traffic(stored: DataFrame, as_of, start_hour: str = "0:00", end_hour: str = "23:00",

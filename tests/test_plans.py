@@ -72,3 +72,8 @@ def test_day_store_range_prunes_partitions(spark, sf0001, scratch):
     plan = _plan(pas.read_days(store, "2025-10-01", "2025-10-07"))
     filters = plan[plan.index("PartitionFilters: "):].split("], ")[0]
     assert "measure_date" in filters and "2025-10-01" in filters and "2025-10-07" in filters
+
+
+@pytest.mark.parametrize("name", ["traffic_matrix"])
+def test_filled_grids_are_merged_in_tasks_of_a_fixed_size(spark, sf0001, name):
+    assert "REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, sf0001))
