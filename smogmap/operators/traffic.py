@@ -216,7 +216,7 @@ def estimate_map_demand(scenarios: DataFrame, stored: DataFrame, share: float =
     s = scenarios.select(
         "sim_id", "vehicle_number", F.col("end_date").alias("measure_date"),
         hour_text_seconds(F.col("start_hour")).alias("_s0"), hour_text_seconds(F.col("end_hour")).alias("_s1"))
-    second = seconds_of_day(F.col("ts"))
+    second = day_second(stored)
     rows = join_checked(stored, s.select("measure_date").distinct(), "measure_date", "left_semi")
     counts = rows.groupBy("measure_date", (second - second % 600).alias("_start")).agg(F.count(F.lit(1)).alias("n"))
     found = s.join(counts, "measure_date").filter(F.col("_start").between(F.col("_s0"), F.col("_s1"))).groupBy("sim_id").agg(

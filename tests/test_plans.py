@@ -74,6 +74,11 @@ def test_day_store_range_prunes_partitions(spark, sf0001, scratch):
     assert "measure_date" in filters and "2025-10-01" in filters and "2025-10-07" in filters
 
 
+@pytest.mark.parametrize("name", ["estimate_map_demand"])
+def test_passage_times_are_parsed_once(spark, sf0001, name):
+    assert "hour(" not in _plan(getattr(jobs, name)(spark, sf0001))
+
+
 @pytest.mark.parametrize("name", ["traffic_matrix"])
 def test_filled_grids_are_merged_in_tasks_of_a_fixed_size(spark, sf0001, name):
     assert "REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, sf0001))
