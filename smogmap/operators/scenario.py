@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogmap.functions.clock import hour_text_seconds, seconds_of_day
+from smogmap.functions.clock import hour_text_seconds
 from smogmap.functions.draws import uniform01
 from smogmap.operators.common import (
     cumulative_choices,
@@ -19,6 +19,7 @@ from smogmap.operators.common import (
     spread_index,
     weighted_pick,
 )
+from smogmap.operators.traffic import day_second
 from smogmap.session import written
 
 BUCKET_S = 600
@@ -151,7 +152,7 @@ def hourly_comparison(scenarios: DataFrame, stored: DataFrame, days: DataFrame,
     dates = F.sequence(F.lit(0), F.floor((F.col("start") + F.col("length") - 1) / 86400).cast("int"))
     covered = s.select("*", F.explode(dates).alias("later")).withColumn("measure_date", F.date_add("day", F.col("later")))
     per_second = join_checked(stored, covered.select("box_id", "measure_date").distinct(), ["box_id", "measure_date"], "left_semi") \
-        .groupBy("box_id", "measure_date", seconds_of_day(F.col("ts")).cast("long").alias("second")).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("box_id", "measure_date", day_second(stored).cast("long").alias("second")).agg(F.count(F.lit(1)).alias("n"))
     since = F.col("second") + F.col("later").cast("long") * 86400 - F.col("start")
     measured = per_second.join(covered, ["box_id", "measure_date"]).filter((since >= 0) & (since < F.col("length"))).groupBy(
         "sim_id", "day", F.floor(since / 3600).cast("int").alias("hour")).agg(F.sum("n").alias("measured"))

@@ -74,7 +74,7 @@ def test_day_store_range_prunes_partitions(spark, sf0001, scratch):
     assert "measure_date" in filters and "2025-10-01" in filters and "2025-10-07" in filters
 
 
-@pytest.mark.parametrize("name", ["estimate_map_demand"])
+@pytest.mark.parametrize("name", ["estimate_map_demand", "scenario_comparison"])
 def test_passage_times_are_parsed_once(spark, sf0001, name):
     assert "hour(" not in _plan(getattr(jobs, name)(spark, sf0001))
 
