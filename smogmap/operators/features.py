@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smogmap.functions.clock import at_seconds, hour_seconds, hour_text_seconds, in_daily_window, ntz_seconds, seconds_of_day
 from smogmap.operators.air import aligned_readings
-from smogmap.operators.common import join_checked, value_list
+from smogmap.operators.common import join_checked, spread, value_list
 from smogmap.operators.traffic import traffic_counts
 from smogmap.session import written
 from smogmap.sources.air_feed import METRICS, points, sensor_features
@@ -30,7 +30,8 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
     Traffic covers every hour of every stored date (0 without passages); air
     comes from the paired sensor's complete hours and weather from the box's
     station, clocks as given.  The three sources are stacked and collapsed by
-    one aggregation on (box_id, ts) rather than two full outer joins.
+    one aggregation on (box_id, ts), in tasks of a fixed size, rather than two
+    full outer joins.
     """
     s0, s1 = hour_seconds(start_hour), hour_seconds(end_hour)
     b = boxes.filter(F.col("air_sensor_id").isNotNull()).select("box_id", "air_sensor_id", "station_id")
@@ -52,14 +53,16 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
     if end_date is not None:
         raw = raw.filter(F.col("date") <= F.lit(str(end_date)))
     days = value_list(raw.select(F.col("date").try_cast("date").alias("d")), "d")
-    zero = b.withColumn("_days", days).select("box_id", F.explode("_days").alias("_d")).select(
+    box_days = b.withColumn("_days", days).select("box_id", F.explode("_days").alias("_d"))
+    zero = box_days.select(
         "box_id", "_d", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")
     ).select(
         "box_id", (F.col("_d").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("_h"))).alias("ts"),
         F.lit(0).cast("long").alias("vehicles"),
     )
     counts = traffic_counts(stored, "1 hour", start_date, end_date, window=None if whole_day else (s0, s1))
-    counts = join_checked(counts, b.select("box_id"), "box_id", "left_semi")
+    # Written, or later filters on the hour would parse every passage's time again.
+    counts = written(join_checked(counts, b.select("box_id"), "box_id", "left_semi"))
     traffic = keep(zero).unionByName(counts.select("box_id", "ts", "vehicles"))
 
     air = aligned_readings(readings)
@@ -76,7 +79,7 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
         pad(traffic, {"vehicles"}), pad(air, set(METRICS)), pad(wx, set(OBS_WEATHER)),
     ])
     aggs = [F.sum("vehicles").alias("vehicles")] + [F.max(c).alias(c) for c in OBS_COLUMNS[1:]]
-    return stacked.groupBy("box_id", "ts").agg(*aggs)
+    return spread(stacked, 24 * box_days.count(), "box_id", "ts").groupBy("box_id", "ts").agg(*aggs)
 
 
 def scenario_days(scenarios: DataFrame) -> DataFrame:

@@ -79,6 +79,6 @@ def test_passage_times_are_parsed_once(spark, sf0001, name):
     assert "hour(" not in _plan(getattr(jobs, name)(spark, sf0001))
 
 
-@pytest.mark.parametrize("name", ["traffic_matrix"])
+@pytest.mark.parametrize("name", ["traffic_matrix", "hourly_observations"])
 def test_filled_grids_are_merged_in_tasks_of_a_fixed_size(spark, sf0001, name):
     assert "REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, sf0001))
