@@ -150,12 +150,16 @@ def caqi_percentiles(caqi: DataFrame, ps=(0.5, 0.9, 0.99), accuracy: int = 10000
     )
 
 
-def distinct_vehicles_per_cell(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct vehicles per scenario and 1/10000-degree cell (HyperLogLog++)."""
-    s = with_cells(samples, 4)
-    return s.groupBy("sim_id", "lat_cell", "lng_cell").agg(
-        F.greatest(F.approx_count_distinct("vehicle_id", rsd), F.lit(1)).cast("long").alias("vehicles")
-    )
+def distinct_vehicles_per_cell(samples: DataFrame) -> DataFrame:
+    """Distinct vehicles per scenario and 1/10000-degree cell.
+
+    A cell sees few vehicles, so listing each once takes far less memory than
+    a sketch per cell, and the counts are exact.  A cell whose samples name no
+    vehicle counts one.
+    """
+    cell = ["sim_id", "lat_cell", "lng_cell"]
+    once = with_cells(samples, 4).select(*cell, "vehicle_id").distinct()
+    return once.groupBy(*cell).agg(F.greatest(F.count("vehicle_id"), F.lit(1)).cast("long").alias("vehicles"))
 
 
 def emission_moments(minutes: DataFrame) -> DataFrame:

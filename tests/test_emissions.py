@@ -80,3 +80,8 @@ def test_moments_null_for_single_minute(spark):
     m = spark.createDataFrame([("a", 1, 0, 1.0, 2.0, 3.0)], "sim_id string, box_id long, minute long, co double, nox double, pmx double")
     r = em.emission_moments(m).first()
     assert r.n == 1 and r.nox_mean == 2.0 and r.nox_var is None and r.pmx_std is None
+
+
+def test_vehicles_of_a_busy_cell_are_counted_exactly(spark):
+    seen = spark.range(30000).selectExpr("'a' AS sim_id", "50.0 AS lat", "19.0 AS lng", "string(id % 9973) AS vehicle_id")
+    assert [r.vehicles for r in em.distinct_vehicles_per_cell(seen).collect()] == [9973]
