@@ -440,7 +440,7 @@ def _feature_inputs(t: Tables):
     boxes = t.boxes.join(t.scenarios.select("box_id").distinct(), "box_id", "left_semi")
     obs_all = feat.hourly_observations(boxes, t.passages, pas.stored_passages(t.passages, bounds.lo, bounds.hi),
                                        _readings(t), weather(t), start_date=bounds.lo, end_date=bounds.hi)
-    obs = feat.scenario_observations(obs_all, t.scenarios)
+    obs = written(feat.scenario_observations(obs_all, t.scenarios))
     return obs, box_minutes(t)
 
 

@@ -82,3 +82,10 @@ def test_passage_times_are_parsed_once(spark, sf0001, name):
 @pytest.mark.parametrize("name", ["traffic_matrix", "hourly_observations"])
 def test_filled_grids_are_merged_in_tasks_of_a_fixed_size(spark, sf0001, name):
     assert "REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, sf0001))
+
+
+def test_features_build_their_observations_once(spark, sf0001):
+    from smogmap.sources.tables import Tables
+
+    observations, _ = jobs._feature_inputs(Tables(spark, sf0001))
+    assert "Exchange" not in _plan(observations)
