@@ -33,16 +33,15 @@ def test_grid_does_not_depend_on_partitioning(spark, sf001):
 
 def test_day_store_reload_is_idempotent(spark, sf001, scratch):
     raw = Tables(spark, sf001).passages
-    path = f"{scratch}/days"
-    rows = pas.with_day_markers(pas.stored_passages(raw), pas.latest_batches(raw))
-    pas.write_days(rows, path)
-    first = pas.read_days(spark, path).toPandas()
-    pas.write_days(rows, path)
-    second = pas.read_days(spark, path).toPandas()
+    store = pas.day_store(spark, f"{scratch}/days")
+    store.merge(pas.day_rows(raw, F.lit("feed")))
+    first = pas.read_days(store).toPandas()
+    store.merge(pas.day_rows(raw, F.lit("feed")))
+    second = pas.read_days(store).toPandas()
     assert frames_match(first, second)[0]
     one_day = raw.filter(F.col("date") == "2025-10-01")
-    pas.write_days(pas.with_day_markers(pas.stored_passages(one_day), pas.latest_batches(one_day)), path)
-    third = pas.read_days(spark, path).toPandas()
+    store.merge(pas.day_rows(one_day, F.lit("feed")))
+    third = pas.read_days(store).toPandas()
     assert frames_match(first, third)[0]
 
 
