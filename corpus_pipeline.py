@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +22,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages seen earlier; a document with nothing left goes."""
-    rows, found = repeats.remove_repeats(spark, docs)
+    rows, found = repeats.remove_repeats(spark, docs, as_text=True)
     part = F.col(found)
-    # A cut can split a character; its stray bytes are left out of the text.
-    whole = F.pandas_udf(_decode, "string")(part["kept"])
-    text = F.when(part["n_removed"] > 0, whole).otherwise(F.col("text"))
+    text = F.when(part["n_removed"] > 0, part["kept"]).otherwise(F.col("text"))
     return rows.filter((part["n_removed"] == 0) | (part["n_removed"] < part["n_bytes"])).withColumn("text", text) \
         .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -46,10 +43,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.training_sequences(spark, docs, packing.default_tokenizer())
 
 
-def _decode(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-
 STAGES = [
     ("quality_rules", pass_quality),
     ("near_duplicates", drop_near_copies),

@@ -168,9 +168,11 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 100) -> tuple[DataFrame, str]:
+                   length: int = 100, as_text: bool = False) -> tuple[DataFrame, str]:
     """The documents plus one struct column (kept bytes, n_bytes, n_removed, n_spans), and its name.
 
+    With ``as_text`` the kept bytes come as text.  A cut can split a character; its stray bytes are left out.
+
     Removes each byte inside a ``length``-byte string that also starts earlier,
     by smaller id or earlier in the same text.  Rows with equal or null ids are
     put in a fixed order.  Null and short texts keep all their bytes; an empty
@@ -188,10 +190,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
             runs = [] if starts is None else removed_runs(starts, ends + length)
             edges = [0, *(e for run in runs for e in run), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((kept, len(data), len(data) - len(kept), len(runs)))
+            rows.append((kept.decode("utf-8", "ignore") if as_text else kept, len(data), len(data) - len(kept), len(runs)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    stripped = F.pandas_udf(strip, "kept binary, n_bytes long, n_removed long, n_spans long")
+    # Called nondeterministic so that Spark runs it once: a filter on the counts would strip every text again.
+    stripped = F.pandas_udf(strip, f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long").asNondeterministic()
     return known.join(ranges, row, "left").withColumn(out, stripped(whole_text(text_col), F.col(f"{out}.first"), F.col(f"{out}.last"))).drop(row), out
 
 

@@ -320,6 +320,20 @@ def test_training_sequences_carry_their_ids(spark, docs):
     assert len(rows) == packing.packed_sequences(spark, docs, packing.default_tokenizer()).count()
 
 
+def test_pipeline_strips_every_text_once(spark, docs):
+    import corpus_pipeline
+
+    plan = corpus_pipeline.drop_repeats(spark, docs.select("doc_id", "text"), "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_text_without_repeats_drops_the_rest_of_a_cut_character(spark):
+    # The second text repeats the first byte of its last character only.
+    texts = spark.createDataFrame([(1, "abcdefghij\u00e9"), (2, "xabcdefghij\u00e8")], "doc_id long, text string")
+    rows, r = repeats.remove_repeats(spark, texts, length=11, as_text=True)
+    assert sorted((x.doc_id, x[r].kept, x[r].n_removed) for x in rows.collect()) == [(1, "abcdefghij\u00e9", 0), (2, "x", 11)]
+
+
 def test_unique_ids_and_sorted_copies_find_the_same_repeats(spark):
     rng = random.Random(3)
     shared = word_text(rng, 40)
