@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 
 from smogmap.functions.clock import iso_local
 from smogmap.schemas import AIR_BODY
+from smogmap.session import written
 from smogmap.sources.store import PartStore
 
 # Metrics of the town's low-cost sensors; 'pm2.5' is stored as 'pm25'.
 METRICS = ["no2", "pm25", "pm10", "o3", "temp", "hum"]
 SENSOR_TYPE = "lcs"
 MISSING_VALUE = -999.0
+DOCUMENT_TASKS, DOCUMENTS_A_TASK = 8, 16
 
 
 def parse_documents(air_feed: DataFrame) -> DataFrame:
-    """Parse each document's body; adds ``doc`` (struct) and ``doc_month``."""
+    """Parse each document's body; adds ``doc`` (struct) and ``doc_month``.
+
+    Documents are few and large: a file holds many in one piece that a single
+    task reads, so they are dealt out over several files before they are
+    parsed.  (Spark would move filters on parsed fields before a mere shuffle.)
+    """
+    air_feed = air_feed.select("doc_id", "measure_date", "fetched_at", "body")
+    air_feed = written(air_feed.repartition(DOCUMENT_TASKS + air_feed.count() // DOCUMENTS_A_TASK, "doc_id"))
     parsed = F.from_json(
         F.col("body"), AIR_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
     )

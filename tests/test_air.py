@@ -113,3 +113,10 @@ def test_readings_in_range_half_open_days(spark):
     df = spark.createDataFrame(rows, "sensor_id long, ts timestamp_ntz, metric string, value double")
     got = [r.value for r in air_ops.readings_in_range(df, "2025-01-01", "2025-01-03").collect()]
     assert got == [2.0]
+
+
+def test_documents_of_one_file_are_parsed_in_several_tasks(spark):
+    feed = spark.createDataFrame([(i, "2025-09-01", None, _doc([])) for i in range(64)],
+                                 "doc_id long, measure_date string, fetched_at timestamp_ntz, body string").coalesce(1)
+    tasks = src.parse_documents(feed).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
