@@ -112,10 +112,11 @@ def _stretches(files: DataFrame, row: str, text_col: str, short: list[int], long
 
 def named_licenses(spark: SparkSession, files: DataFrame, row: str, text_col: str, templates: list[tuple[str, int, str]],
                    min_cosine: float) -> DataFrame:
-    """(row, license, cosine): the template closest to any part of a file, by TF-IDF cosine.
+    """(row, license, cosine, wording): the template closest to any part of a file, by TF-IDF cosine.
 
-    A notice is compared with whole lines, and every template with stretches of
-    its own length.  Full texts count before headers, headers before notices.
+    ``wording`` is the number of terms of a licence text or header, 0 for notices
+    and tags.  A notice is compared with whole lines, and every template with
+    stretches of its own length.  Full texts count before headers, headers before notices.
     Line frequencies come from all lines; a term outside the templates has the
     weight of an unseen one.
     """
@@ -150,21 +151,27 @@ def named_licenses(spark: SparkSession, files: DataFrame, row: str, text_col: st
         "cosine", F.col("dot") / (F.col("norm") * F.col("norm_template"))).filter(
         (F.col("cosine") >= min_cosine) & (F.col("named") == F.col("n_naming")))
     tag = F.regexp_replace(F.regexp_extract(whole_text(text_col), SPDX, 1), r"(?i)(?<=[0-9])(-only|-or-later|\+)", "")
-    tagged = files.filter(F.lower(whole_text(text_col)).contains("spdx-license-identifier")).select(row, F.lit(FULL + 1).alias("level"), F.lit(1.0).alias("cosine"), tag.alias("license")).filter("license <> ''")
-    best = scored.select(row, "level", "cosine", "license").union(tagged).groupBy(row).agg(
-        F.max(F.struct("level", "cosine", "license")).alias("best"))
-    return best.select(row, "best.license", "best.cosine")
+    tagged = files.filter(F.lower(whole_text(text_col)).contains("spdx-license-identifier")).select(
+        row, F.lit(FULL + 1).alias("level"), F.lit(1.0).alias("cosine"), tag.alias("license"), F.lit(0).alias("wording")).filter("license <> ''")
+    wording = F.when(F.col("level") > NOTICE, F.col("length")).otherwise(0)
+    best = scored.select(row, "level", "cosine", "license", wording.alias("wording")).union(tagged).groupBy(row).agg(
+        F.max(F.struct("level", "cosine", "license", "wording")).alias("best"))
+    return best.select(row, "best.license", "best.cosine", "best.wording")
 
 
 def license_scan(spark: SparkSession, files: DataFrame, path_col: str = "path", text_col: str = "text",
                  templates: list[tuple[str, int, str]] | None = None, min_cosine: float = 0.7,
-                 id_col: str | None = None) -> DataFrame:
+                 id_col: str | None = None, file_names: bool = True) -> DataFrame:
     """The files' columns without text, plus struct column ``license_scan`` (license, cosine, origin).
 
     A file's own SPDX tag, licence text, header or notice counts first (origin
     header); a tag is given as written, without "only" and "or later".  Otherwise
     a file inherits from the licence file in the nearest directory above it
     (origin directory); two such files in one directory are settled by name.
+    Without ``file_names``, where a path ends in a mere number, a licence file is
+    one that consists of a licence's text or header for at least half its words;
+    a directory with texts of different licences passes none on, nor does a
+    file outside all directories.
     Null texts and paths name and inherit nothing.  Repeated rows stay; an empty
     table gives an empty result.  ``templates`` are those of ``known_templates``
     unless given.  With ``id_col``, a column of unique whole numbers, the files
@@ -175,8 +182,13 @@ def license_scan(spark: SparkSession, files: DataFrame, path_col: str = "path",
     own = saved(spark, named_licenses(spark, known, row, text_col, templates or known_templates(), min_cosine), "own")
     folder = F.regexp_extract(F.col(path_col), r"(?s)^(.*)/[^/]*$", 1)
     placed = known.select(row, F.col(path_col).alias("_path"), folder.alias("_folder"))
-    given = placed.filter(F.col("_path").rlike(LICENSE_FILE)).join(own, row).groupBy("_folder").agg(
-        F.min("license").alias("given")).withColumnRenamed("_folder", "above")
+    if file_names:
+        given = placed.filter(F.col("_path").rlike(LICENSE_FILE)).join(own, row).groupBy("_folder").agg(F.min("license").alias("given"))
+    else:
+        texts = known.select(row, folder.alias("_folder"), F.col(text_col).alias("_text")).join(own.filter("wording > 0"), row)
+        given = texts.filter((F.size(_terms(F.col("_text"))) <= 2 * F.col("wording")) & (F.col("_folder") != "")).groupBy("_folder").agg(
+            F.min("license").alias("given"), F.max("license").alias("_last")).filter("given = _last").drop("_last")
+    given = given.withColumnRenamed("_folder", "above")
     steps = placed.select("_folder").filter("_folder is not null").distinct().withColumn("parts", F.split("_folder", "/"))
     above = steps.select("_folder", "parts", F.explode(F.expr("sequence(0, size(parts))")).alias("depth")).select(
         "_folder", "depth", F.array_join(F.expr("slice(parts, 1, depth)"), "/").alias("above"))
@@ -188,7 +200,7 @@ def license_scan(spark: SparkSession, files: DataFrame, path_col: str = "path",
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence of every document; a source is the directory of its documents."""
+    """Licence of every document; a source is the directory of its documents, and its licence text counts for all of them."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
         "doc_id", "text", F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path"))
-    return license_scan(spark, docs, id_col="doc_id").select("doc_id", "path", "license_scan.*")
+    return license_scan(spark, docs, id_col="doc_id", file_names=False).select("doc_id", "path", "license_scan.*")

@@ -255,6 +255,16 @@ def test_licenses_come_from_headers_then_directories(spark):
         "z/x.py": (None, None), None: (None, None)}
 
 
+def test_documents_inherit_the_license_text_of_their_source(spark, scratch):
+    mit, isc = (f"Copyright A\n{text}" for text in (licenses.MIT, licenses.ISC))
+    rows = [(1, "one", mit), (2, "one", "plain prose"), (3, "one", "prose\nLicensed under CC BY-NC 4.0."), (4, "two", "plain prose"),
+            (5, "two", mit + "\nand much more prose" * 100), (6, "both", mit), (7, "both", isc), (8, "both", "plain prose"), (9, None, mit), (10, None, None)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.license, r.origin) for r in licenses.document_licenses(spark, scratch).collect()}
+    assert found == {1: ("MIT", "header"), 2: ("MIT", "directory"), 3: ("CC-BY-NC-4.0", "header"), 4: (None, None), 5: ("MIT", "header"),
+                     6: ("MIT", "header"), 7: ("ISC", "header"), 8: (None, None), 9: ("MIT", "header"), 10: (None, None)}
+
+
 def test_standard_license_wordings_are_told_apart(spark):
     texts = dict((license, text) for license, level, text in licenses.known_templates() if level == licenses.FULL)
     gpl = """/* This program is free software; you can redistribute it and/or
