@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmap.llm.common import free_name, numbered_by_id, saved, whole_text
+from smogmap.operators.common import spread
 
 NOTICE, HEADER, FULL = 0, 1, 2
 GNU = {"GPL": ("General", "1.0 2.0 3.0"), "LGPL": ("Lesser General", "2.1 3.0"), "AGPL": ("Affero General", "3.0")}
@@ -142,10 +143,13 @@ def named_licenses(spark: SparkSession, files: DataFrame, row: str, text_col: st
     terms = _stretches(files, row, text_col, short, long).select(*part, F.explode("terms").alias("term")).groupBy(*part, "term").agg(
         F.count("*").alias("tf"))
     weighted = saved(spark, terms.join(weights, "term", "left").withColumn("idf", F.coalesce("idf", unseen)), "terms")
+    # Dealt out by stretch once; its many partial matches are then scored and dropped where they arise.
+    weighted = spread(weighted, weighted.count(), *part)
     lengths = weighted.groupBy(*part).agg(F.sqrt(F.sum(F.pow(F.col("tf") * F.col("idf"), 2))).alias("norm"))
     wanted = sides.drop("idf").union(sides.drop("idf").filter(F.col("level") == NOTICE).withColumn("length", F.lit(0)).select(
         sides.drop("idf").columns))
-    dots = weighted.join(wanted, ["term", "length"]).groupBy(*part, "template", "license", "level").agg(
+    # The templates come from a list in memory, so they are small enough to be sent to every task.
+    dots = weighted.join(F.broadcast(wanted), ["term", "length"]).groupBy(*part, "template", "license", "level").agg(
         F.sum(F.col("tf") * F.col("tf_template") * F.pow("idf", 2)).alias("dot"), F.sum("naming").alias("named"))
     scored = dots.join(lengths, part).join(norms, "template").withColumn(
         "cosine", F.col("dot") / (F.col("norm") * F.col("norm_template"))).filter(
