@@ -52,7 +52,8 @@ def hourly_observations(boxes: DataFrame, raw_passages: DataFrame, stored: DataF
         raw = raw.filter(F.col("date") >= F.lit(str(start_date)))
     if end_date is not None:
         raw = raw.filter(F.col("date") <= F.lit(str(end_date)))
-    days = value_list(raw.select(F.col("date").try_cast("date").alias("d")), "d")
+    # Dates are reduced to different ones before they are parsed.
+    days = value_list(raw.select("date").distinct().select(F.col("date").try_cast("date").alias("d")), "d")
     box_days = b.withColumn("_days", days).select("box_id", F.explode("_days").alias("_d"))
     zero = box_days.select(
         "box_id", "_d", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")
@@ -123,7 +124,7 @@ def observations_as_known(boxes: DataFrame, passages: DataFrame, air_feed: DataF
     batches = wanted.select("day", "fetched_at").distinct()
     seen = days.join(asked, "sim_id").join(batches, "day").filter(F.col("fetched_at") <= F.col("requested_at"))
     seen = seen.groupBy("sim_id", "box_id", "day").agg(F.max("fetched_at").alias("fetched_at"))
-    hours = to_stored(classify(wanted.drop("day"))).groupBy(
+    hours = to_stored(classify(wanted)).groupBy(
         "box_id", F.col("measure_date").alias("day"), "fetched_at", F.floor(F.col("tod_s") / 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("vehicles"))
     counted = join_checked(hours, seen, ["box_id", "day", "fetched_at"]).select("sim_id", "day", "hour", "vehicles")

@@ -95,7 +95,7 @@ def current_traffic(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     """Hourly counts of the latest stored day (or ``as_of``), with the one-day fallback."""
     t = Tables(spark, tables_dir)
     if as_of is None:
-        as_of = t.passages.agg(F.max(F.col("date").try_cast("date"))).collect()[0][0]
+        as_of = t.passages.select("date").distinct().agg(F.max(F.col("date").try_cast("date"))).collect()[0][0]
     as_of = dt.date.fromisoformat(str(as_of))
     return tr.current_traffic(pas.stored_passages(t.passages, as_of - dt.timedelta(days=1), as_of), as_of)
 
@@ -321,7 +321,7 @@ def simulation_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scenario_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simulated against measured vehicles for every hour of a scenario on each observed day."""
     t = Tables(spark, tables_dir)
-    days = t.passages.select(F.col("date").try_cast("date").alias("day")).distinct()
+    days = written(t.passages.select("date").distinct()).select(F.col("date").try_cast("date").alias("day")).distinct()
     longest = t.scenarios.agg(F.max("timesteps")).first()[0] or 0
     stored = _stored_for(t, "start_date", 1 + longest // 86400)
     return sc.hourly_comparison(t.scenarios, stored, days, t.emission_steps, t.detector_log)

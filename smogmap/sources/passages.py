@@ -33,18 +33,22 @@ def latest_batches(passages: DataFrame) -> DataFrame:
 
 
 def latest_batch_rows(passages: DataFrame) -> DataFrame:
-    """The rows of each date's latest batch, repeated rows kept.
+    """The rows of each date's latest batch, repeated rows kept, plus ``day``, the date as such.
 
     The per-date summary has one row per calendar day, so it is broadcast
-    after a size check and the fact rows are filtered without a shuffle.
+    after a size check and the fact rows are filtered without a shuffle.  Each
+    date is parsed once there, not in every row.
     """
-    return join_checked(passages, latest_batches(passages), ["date", "fetched_at"], "left_semi")
+    latest = latest_batches(passages).withColumn("day", F.col("date").try_cast("date"))
+    return join_checked(passages, latest, ["date", "fetched_at"])
 
 
 def classify(rows: DataFrame) -> DataFrame:
-    """Add _valid, _secs (seconds since midnight) and reason to raw passage rows."""
+    """Add day (unless there), _valid_time, _secs (seconds since midnight) and reason to raw passage rows."""
+    if "day" not in rows.columns:
+        rows = rows.withColumn("day", F.col("date").try_cast("date"))
     valid, secs = passage_clock(F.col("time"))
-    valid = valid & F.col("date").try_cast("date").isNotNull()
+    valid = valid & F.col("day").isNotNull()
     return (
         rows.withColumn("_valid_time", valid)
         .withColumn("_secs", secs)
@@ -61,7 +65,7 @@ def to_stored(classified: DataFrame) -> DataFrame:
     ``tod_s`` (seconds since midnight) lets bucketing work on integers; the
     stores keep only the stored columns.
     """
-    day = F.col("date").try_cast("date")
+    day = F.col("day")
     return classified.filter(F.col("reason").isNull()).select(
         F.col("boxID").alias("box_id"),
         at_seconds(day, F.col("_secs")).alias("ts"),
@@ -104,7 +108,7 @@ def day_rows(passages: DataFrame, source: Column) -> DataFrame:
     A quarantined row carries its reason and its time as written.
     """
     bad = F.col("reason").isNotNull()
-    day = F.col("date").try_cast("date")
+    day = F.col("day")
     return classify(latest_batch_rows(passages.withColumn("source", source))).select(
         "date", F.when(bad, F.col("time")).alias("time"), F.col("boxID").alias("box_id"),
         F.when(~bad, at_seconds(day, F.col("_secs"))).alias("ts"),

@@ -131,3 +131,10 @@ def test_batches_landed_later_are_seen_in_the_same_session(spark, scratch):
     assert latest_batch_rows(spark.read.parquet(folder)).count() == 2
     spark.sql(batch.format("2025-09-02 12:00:00", 5)).write.mode("append").parquet(folder)
     assert latest_batch_rows(spark.read.parquet(folder)).count() == 5
+
+
+def test_dates_are_parsed_once_a_day(spark, sf0001):
+    from smogmap.sources.passages import stored_passages
+
+    plan = stored_passages(spark.read.parquet(f"{sf0001}/passages.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "as date)" not in plan
