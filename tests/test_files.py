@@ -86,3 +86,13 @@ def test_forward_fill_and_month_bounds(spark):
     first, last, nxt = clock.month_bounds(F.col("d"))
     r = d.select(first, last, nxt).first()
     assert tuple(r) == (dt.date(2020, 2, 1), dt.date(2020, 2, 29), dt.date(2020, 3, 1))
+
+
+def test_paths_are_taken_apart_once_a_file(spark, scratch):
+    for day in (1, 2):
+        spark.createDataFrame([("2025-09-01", i) for i in range(5)], "date string, boxID long").write.json(
+            f"{scratch}/in/fetched_at=2025-09-0{day} 10%3A00%3A00")
+    rows = files.read_passage_json(spark, f"{scratch}/in", lines=True)
+    assert sorted({str(r.fetched_at) for r in rows.collect()}) == ["2025-09-01 10:00:00", "2025-09-02 10:00:00"] and rows.count() == 10
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "UrlCodec" in plan and "UrlCodec" not in plan[:plan.index("] json")]
