@@ -158,8 +158,9 @@ def named_licenses(spark: SparkSession, files: DataFrame, row: str, text_col: st
     tagged = files.filter(F.lower(whole_text(text_col)).contains("spdx-license-identifier")).select(
         row, F.lit(FULL + 1).alias("level"), F.lit(1.0).alias("cosine"), tag.alias("license"), F.lit(0).alias("wording")).filter("license <> ''")
     wording = F.when(F.col("level") > NOTICE, F.col("length")).otherwise(0)
+    # Equal cosines differ in their last digits by the order of their sums.
     best = scored.select(row, "level", "cosine", "license", wording.alias("wording")).union(tagged).groupBy(row).agg(
-        F.max(F.struct("level", "cosine", "license", "wording")).alias("best"))
+        F.max(F.struct("level", F.round("cosine", 9).alias("close"), "license", "cosine", "wording")).alias("best"))
     return best.select(row, "best.license", "best.cosine", "best.wording")
 
 
