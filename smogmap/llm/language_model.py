@@ -33,26 +33,27 @@ FEATURES = [(1,), (1, 2), (2,), (3,), (1, 3)]
 
 def word_hashes(text: str) -> np.ndarray:
     """One hash per word and that of the empty word for the end."""
-    return np.array([xxhash.xxh64_intdigest(w) for w in ascii_words(text)] + [xxhash.xxh64_intdigest(b"")], dtype=np.uint64)
+    digests = b"".join(map(xxhash.xxh64_digest, [*ascii_words(text), b""]))
+    return np.frombuffer(digests, dtype=">u8").astype(np.uint64)
 
 
 def contexts(words: np.ndarray) -> np.ndarray:
-    """A hash of each word's context, one column per feature."""
+    """A hash of each word's context, one row per feature."""
     padded = np.concatenate([np.zeros(3, dtype=np.uint64), words])
-    out = np.empty((len(words), len(FEATURES)), dtype=np.uint64)
-    for column, distances in enumerate(FEATURES):
-        mixed = np.full(len(words), column + 1, dtype=np.uint64)
+    out = np.empty((len(FEATURES), len(words)), dtype=np.uint64)
+    for feature, distances in enumerate(FEATURES):
+        mixed = np.full(len(words), feature + 1, dtype=np.uint64)
         for d in distances:
             mixed = (mixed ^ padded[3 - d:len(padded) - d]) * PRIMES[d - 1]
-        out[:, column] = mixed
+        out[feature] = mixed
     return out
 
 
 def choices(before: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both choices of every word, that of its group and that within it: weight rows, prior row and outcome."""
     group, member = np.divmod(classes, WIDTH)
-    within = (before ^ (group + 1).astype(np.uint64)[:, None] * PRIMES[0]) * PRIMES[1]
-    rows = (np.concatenate([before, within]) >> np.uint64(40)) % np.uint64(ROWS)
+    within = (before ^ (group + 1).astype(np.uint64) * PRIMES[0]) * PRIMES[1]
+    rows = (np.concatenate([before, within], axis=1) >> np.uint64(40)) % np.uint64(ROWS)
     return rows.astype(np.int64), np.concatenate([np.zeros_like(group), group + 1]), np.concatenate([group, member])
 
 
@@ -71,12 +72,21 @@ class Classes:
         return np.where(self.own[at] == words, at, shared)
 
 
-def log_probabilities(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = prior + weights[rows[:, 0]]
-    for column in range(1, rows.shape[1]):
-        scores += weights[rows[:, column]]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def log_probabilities(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Log probability of every outcome (rows) in every choice (columns)."""
+    scores = np.take(prior, node, axis=0)
+    for feature in rows:
+        scores += np.take(weights, feature, axis=0)
+    # Sums over long rows are far faster than one short sum per choice.
+    scores = np.ascontiguousarray(scores.T)
+    scores -= scores.max(axis=0)
+    return scores - np.log(np.exp(scores).sum(axis=0))
+
+
+def put_rows(table: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
+    """``table[at] = values``, copying each row as one item."""
+    row = np.dtype((np.void, table.itemsize * table.shape[1]))
+    table.view(row)[at, 0] = values.view(row)[:, 0]
 
 
 def train_part(texts, classes: Classes, weights: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
@@ -84,21 +94,30 @@ def train_part(texts, classes: Classes, weights: np.ndarray, rate: float) -> tup
     weights = weights.copy()
     size = np.full(weights.shape, 1.0, dtype=np.float32)
     used = np.zeros(ROWS)
+    place = np.zeros(ROWS, dtype=np.int64)
 
     def step(words: list[np.ndarray], before: list[np.ndarray]) -> None:
-        x, y = np.concatenate(before), classes.of(np.concatenate(words))
+        x, y = np.concatenate(before, axis=1), classes.of(np.concatenate(words))
         for start in range(0, len(y), STEP):
-            part, node, goal = choices(x[start:start + STEP], y[start:start + STEP])
-            slope = np.exp(log_probabilities(weights, classes.prior[node], part))
-            slope[np.arange(len(goal)), goal] -= 1
-            order = np.argsort(part, axis=None)
-            flat = part.ravel()[order]
-            first = np.flatnonzero(np.diff(flat, prepend=-1))
-            total = np.add.reduceat(slope[order // part.shape[1]], first, axis=0)
-            touched = flat[first]
-            size[touched] += total * total
-            weights[touched] -= rate * total / np.sqrt(size[touched])
-            used[touched] += np.diff(np.append(first, len(flat)))
+            part, node, goal = choices(x[:, start:start + STEP], y[start:start + STEP])
+            slope = np.exp(log_probabilities(weights, classes.prior, part, node))
+            slope[goal, np.arange(len(goal))] -= 1
+            flat = part.ravel()
+            n = np.bincount(flat, minlength=ROWS)
+            touched = np.flatnonzero(n > 0)
+            place[touched] = np.arange(len(touched))
+            at = place[flat]
+            sums = np.empty((WIDTH, len(touched)), dtype=np.float32)
+            for outcome in range(WIDTH):
+                sums[outcome] = np.bincount(at, np.tile(slope[outcome], len(part)))
+            total = np.ascontiguousarray(sums.T)
+            grown = np.take(size, touched, axis=0)
+            grown += total * total
+            put_rows(size, touched, grown)
+            total *= rate
+            total /= np.sqrt(grown, out=grown)
+            put_rows(weights, touched, np.subtract(np.take(weights, touched, axis=0), total, out=total))
+            used[touched] += n[touched]
 
     words, before, held = [], [], 0
     for text in texts:
@@ -199,9 +218,9 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out, id_col: str
             n = np.where(listed[at] == words.view(np.int64), c[at], 0)
             before, cls = contexts(words), classes.of(words)
             for start in range(0, len(words), STEP):
-                rows, node, goal = choices(before[start:start + STEP], cls[start:start + STEP])
-                logs = log_probabilities(weights.value, prior[node], rows)
-                score += float(logs[np.arange(len(logs)), goal].sum(dtype=float))
+                rows, node, goal = choices(before[:, start:start + STEP], cls[start:start + STEP])
+                logs = log_probabilities(weights.value, prior, rows, node)
+                score += float(logs[goal, np.arange(len(goal))].sum(dtype=float))
             out.append((len(words), int((n > 0).sum()), float(np.log10((n + 0.5) / (total + 0.5 * (distinct + 1))).sum()),
                         score / np.log(10) + float(np.log10((n + 0.5) / mass.ravel()[cls]).sum())))
         scores = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])

@@ -236,6 +236,26 @@ def test_model_beats_word_counts_on_unseen_texts(spark):
     assert held[0] > 0.8 * held[1] and out.count() == 62
 
 
+def test_training_step_adds_up_the_slopes_of_every_row():
+    m, rng = language_model, random.Random(8)
+    text = word_text(rng, 300)
+    prior = np.log(np.full((m.WIDTH + 1, m.WIDTH), 1 / m.WIDTH, dtype=np.float32))
+    classes = m.Classes(np.array([], dtype=np.uint64), prior)
+    start = np.random.default_rng(8).normal(size=(m.ROWS, m.WIDTH)).astype(np.float32)
+    weights, used = m.train_part([text], classes, start, 0.1)
+    words = m.word_hashes(text)
+    rows, node, goal = m.choices(m.contexts(words), classes.of(words))
+    total, times = np.zeros(start.shape), np.zeros(m.ROWS)
+    for choice, (at, outcome) in enumerate(zip(node, goal)):
+        places = rows[:, choice]
+        odds = np.exp(prior[at] + start[places].sum(axis=0, dtype=float))
+        slope = odds / odds.sum() - (np.arange(m.WIDTH) == outcome)
+        for place in places:
+            total[place] += slope
+            times[place] += 1
+    assert np.allclose(weights, start - 0.1 * total / np.sqrt(1 + total ** 2), atol=1e-5) and (used == times).all()
+
+
 def test_url_verdicts(spark):
     addresses = ["http://X.Example.org/es/1?q", "https://example.org/en/12", "http://a.com/de/1", "http://a.com/x", None, "nohost"]
     pages = spark.createDataFrame([(i, u, '<a href="http://a.com/">') for i, u in enumerate(addresses)],
