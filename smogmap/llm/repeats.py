@@ -3,8 +3,9 @@
 Every 100-byte string is owned by the smallest hash among the 33-byte strings
 in it.  Neighbouring strings with one owner form a segment, so a text has few
 segments and equal strings always lie in segments with equal owners.  Equal
-segments collapse first; only the first copy of segments that share an owner
-with a different segment is compared string by string.
+segments collapse first.  A string reaches at least half of its other bytes to
+the left or to the right of its owner, so only strings whose owner has the same
+bytes on that side in a different segment are compared one by one.
 """
 
 from __future__ import annotations
@@ -60,8 +61,14 @@ def owners(hashes: np.ndarray, span: int) -> np.ndarray:
 
 
 def segments(data: bytes, length: int):
-    """(owner hash, segment hash, first start, last start) arrays, one block of the text at a time."""
+    """Arrays of a text's segments, one block of the text at a time.
+
+    Owner hash, segment hash, first start, last start, last start of the
+    strings that reach further to the left of the owner, and a hash of the
+    owner with the bytes that these share, and one with those the others share.
+    """
     gram = length // 3
+    side = (length - gram + 1) // 2
     raw = np.frombuffer(data, dtype=np.uint8)
     for base in range(0, len(raw) - length + 1, BLOCK):
         block = raw[base:base + BLOCK + length - 1]
@@ -72,8 +79,11 @@ def segments(data: bytes, length: int):
         first = np.flatnonzero(np.diff(place, prepend=-1))
         last = np.append(first[1:], len(place)) - 1
         whole = rolling.of(first, last + length)
-        yield (grams[place[first]].view(np.int64), (whole + (last - first).astype(np.uint64)).view(np.int64),
-               first + base, last + base)
+        own = place[first]
+        left = rolling.of(np.maximum(own - side, 0), own + gram).astype(np.uint32).view(np.int32)
+        right = rolling.of(own, np.minimum(own + gram + side, len(block))).astype(np.uint32).view(np.int32)
+        yield (grams[own].view(np.int64), (whole + (last - first).astype(np.uint64)).view(np.int64),
+               first + base, last + base, np.clip(own - side, first - 1, last) + base, left, right)
 
 
 def removed_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -110,23 +120,28 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int) -> DataF
     def cut(batches):
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
-                for owner, whole, first, last in segments(text.encode(), length):
-                    yield {"owner": owner, "whole": whole, "row": np.full(len(first), row), "first": first, "last": last}
+                for owner, whole, first, last, middle, left, right in segments(text.encode(), length):
+                    yield {"owner": owner, "whole": whole, "row": np.full(len(first), row), "first": first, "last": last,
+                           "middle": middle, "left": left, "right": right}
 
     # Most owners occur once, and their strings with them; only the others' segments are kept.
     steps = steps_folder(spark)
     again = saved(spark, texts.select("text").mapInPandas(lambda b: in_batches(owned(b)), "owner long").groupBy("owner").agg(
         F.count("*").alias("n")).filter("n > 1").select("owner"), "owners", steps)
     parts = saved(spark, texts.mapInPandas(
-        lambda b: in_batches(cut(b)), "owner long, whole long, row long, first long, last long").join(
+        lambda b: in_batches(cut(b)), "owner long, whole long, row long, first long, last long, middle long, left int, right int").join(
         again, "owner", "left_semi"), "segments", steps)
     heads = saved(spark, parts.groupBy("owner", "whole").agg(
-        F.min(F.struct("row", "first", "last")).alias("head"), F.count("*").alias("copies")), "heads", steps)
+        F.min(F.struct("row", "first", "last", "middle", "left", "right")).alias("head"), F.count("*").alias("copies")), "heads", steps)
     copied = saved(spark, parts.join(heads.filter("copies > 1"), ["owner", "whole"]).filter(
         "row <> head.row or first <> head.first").select("row", "first", "last"), "copied", found)
 
-    shared = heads.groupBy("owner").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("owner")
-    doubtful = heads.join(shared, "owner", "left_semi").select("head.row", F.struct("owner", "head.first", "head.last").alias("s"))
+    halves = heads.select("owner", "head.*").selectExpr("owner", "row", """inline(array(
+        named_struct('to_left', true, 'bytes', left, 'first', first, 'last', middle),
+        named_struct('to_left', false, 'bytes', right, 'first', middle + 1, 'last', last)))""").filter("first <= last")
+    half = ["owner", "to_left", "bytes"]
+    shared = halves.groupBy(half).agg(F.count("*").alias("kinds")).filter("kinds > 1").select(half)
+    doubtful = halves.join(shared, half, "left_semi").select("row", F.struct("owner", "first", "last").alias("s"))
     lists = saved(spark, doubtful.groupBy("row").agg(F.collect_list("s").alias("todo")), "lists", found)
     remove_steps(spark, steps)
 

@@ -98,10 +98,23 @@ def test_blocks_of_a_long_text_lose_no_repeat(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 64)
     data = bytes(random.Random(2).choice(b"abc") for _ in range(500))
     parts = list(repeats.segments(data, 20))
-    starts = np.concatenate([np.arange(a, b + 1) for _, _, first, last in parts for a, b in zip(first, last)])
+    starts = np.concatenate([np.arange(a, b + 1) for _, _, first, last, *_ in parts for a, b in zip(first, last)])
     assert (starts == np.arange(481)).all()
 
 
+def test_equal_strings_share_the_bytes_beside_their_owner():
+    rng, seen, again = random.Random(1), {}, 0
+    for _ in range(60):
+        data = bytes(rng.choice(b"abc") for _ in range(90))
+        for owner, _, first, last, middle, left, right in repeats.segments(data, 12):
+            for o, a, b, m, to_left, to_right in zip(owner, first, last, middle, left, right):
+                for start in range(a, b + 1):
+                    half = (o, start <= m, to_left if start <= m else to_right)
+                    again += data[start:start + 12] in seen
+                    assert seen.setdefault(data[start:start + 12], half) == half
+    assert again
+
+
 def test_contained_items_equal_a_full_comparison(spark):
     rng = random.Random(9)
     items = [word_text(rng, n, 300) for n in (3, 8, 20, 60)] + ["", None, "only"]
